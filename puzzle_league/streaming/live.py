@@ -72,11 +72,11 @@ def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 def first_seen(stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Streaming aggregate per message key: its first delivery and the batch time of the
     first and the latest micro-batch that delivered it."""
-    batch_time = F.current_timestamp()
-    return filter_messages(stream, rules).groupBy(*MESSAGE_KEY).agg(
+    stamped = filter_messages(stream, rules).withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(*MESSAGE_KEY).agg(
         F.min(F.struct("received_at", "seq")).alias("_first"),
-        F.min(batch_time).alias("_since"),
-        F.max(batch_time).alias("_now"),
+        F.min("_batch").alias("_since"),
+        F.max("_batch").alias("_now"),
     )
 
 
