@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from puzzle_league.functions.text import score_value
 from puzzle_league.functions.weeks import week_end, week_start
@@ -29,7 +30,10 @@ def normalize_scores(live_scores: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def assign_weeks(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each score row with the Sunday-to-Saturday week holding its puzzle."""
+    """Each score row with the Sunday-to-Saturday week holding its puzzle. The puzzle
+    column must be an integer column; a text puzzle number raises TypeError."""
+    if not isinstance(scores.schema["puzzle"].dataType, IntegralType):
+        raise TypeError(f"puzzle must be an integer column, not {scores.schema['puzzle'].dataType.simpleString()}")
     start = week_start(F.col("puzzle"), rules)
     return scores.withColumn("week_start", start).withColumn("week_end", week_end(F.col("week_start"), rules))
 
