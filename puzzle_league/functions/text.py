@@ -44,7 +44,13 @@ def ustrip(col: Column) -> Column:
 
 def mentions_keyword(col: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Cheap case-insensitive substring test; a superset of the lines the pattern matches."""
-    return F.instr(F.lower(col), rules.keyword.lower()) > 0
+    return F.lower(col).contains(rules.keyword.lower())
+
+
+def anchored_result_pattern(rules: Rules = DEFAULT_RULES) -> str:
+    """The result pattern anchored at both ends, to read the groups back out of a matched
+    text: on the leftmost match itself it takes the same path, so the groups agree."""
+    return result_pattern(rules).replace("(?iU)", "(?iU)^", 1) + "$"
 
 
 def puzzle_number(run: Column) -> Column:
@@ -67,7 +73,9 @@ def score_value(raw: Column, rules: Rules = DEFAULT_RULES) -> Column:
 def header_sender(line: Column) -> Column:
     """Sender written in an export header: the text between the first and second '-',
     cut at its first ':', stripped. 'Mary-Jane' therefore reads 'Mary'."""
-    between = F.get(F.split(line, "-", -1), 1)
+    between = F.when(
+        line.contains("-"), F.substring_index(F.substring_index(line, "-", 2), "-", -1)
+    )
     return ustrip(F.substring_index(between, ":", 1))
 
 

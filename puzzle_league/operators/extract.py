@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from puzzle_league.functions.text import (
     EXPORT_HEADER,
+    anchored_result_pattern,
     live_sender,
     header_sender,
     mentions_keyword,
@@ -30,41 +31,42 @@ def _is_header(line: Column) -> Column:
     return line.rlike(EXPORT_HEADER)
 
 
-def _fill_senders(lines: DataFrame, rules: Rules) -> DataFrame:
-    """Add `sender`: the sender of the last header row (column `_hdr`, a struct or NULL)
-    at or above each row within its source, NULL before the first header."""
-    chunked = lines.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(rules.sender_chunk)))
-    in_chunk = Window.partitionBy("source", "_chunk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    filled = chunked.withColumn("_near", F.last("_hdr", ignorenulls=True).over(in_chunk))
-    # One row per chunk: its last header; then the last header of all earlier chunks.
-    per_chunk = chunked.groupBy("source", "_chunk").agg(
-        F.max_by("_hdr", F.when(F.col("_hdr").isNotNull(), F.col("line_no"))).alias("_last")
-    )
-    earlier = Window.partitionBy("source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select("source", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    joined = filled.join(carry, ["source", "_chunk"], "left")
-    return joined.withColumn("sender", F.coalesce(F.col("_near"), F.col("_carry"))["sender"]).drop(
-        "_chunk", "_near", "_carry", "_hdr"
+def _header(line: Column) -> Column:
+    """A header line's sender as a struct (so a header without '-' still counts), else NULL."""
+    return F.when(_is_header(line), F.struct(header_sender(line).alias("sender")))
+
+
+def _file_key(lines: DataFrame, rules: Rules) -> DataFrame:
+    """Add the sort keys of the sender fill: a 64-bit hash of the file name first, so
+    sorts compare numbers rather than long path strings, then the chunk of the line."""
+    return lines.withColumn("_fid", F.xxhash64("source")).withColumn(
+        "_chunk", F.expr(f"line_no div {int(rules.sender_chunk)}")
     )
 
 
-def _marked(chat_lines: DataFrame, rules: Rules) -> DataFrame:
-    """Lines with header and result marks; the result pattern only runs on lines that
-    mention the keyword."""
-    pattern = result_pattern(rules)
-    candidate = mentions_keyword(F.col("line"), rules)
-    matched = candidate & F.col("line").rlike(pattern)
-    return chat_lines.select(
-        "league_id",
-        "source",
-        "line_no",
-        "line",
-        F.when(_is_header(F.col("line")), F.struct(header_sender(F.col("line")).alias("sender"))).alias("_hdr"),
-        F.when(matched, F.regexp_extract("line", pattern, 1)).alias("_run"),
-        F.when(matched, F.regexp_extract("line", pattern, 2)).alias("score_raw"),
+def _fill_senders(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add `sender` to `rows` (which hold every header row of their files, in `_hdr`): the
+    sender of the last header at or above each row within its source, NULL before the
+    first header.
+
+    The in-chunk window sorts at most `rules.sender_chunk` lines per group. The per-chunk
+    summary is aggregated map-side (one row per chunk and task), and only that small table
+    moves again, to carry each chunk's last header into the later chunks of its file."""
+    keyed = _file_key(rows, rules)
+    in_chunk = Window.partitionBy("_fid", "source", "_chunk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    filled = keyed.withColumn("_near", F.last("_hdr", ignorenulls=True).over(in_chunk))
+    last_in_chunk = keyed.groupBy("_fid", "source", "_chunk").agg(
+        F.max(F.when(F.col("_hdr").isNotNull(), F.struct("line_no", "_hdr"))).alias("_last")
+    )
+    earlier = Window.partitionBy("_fid", "source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_chunk.select(
+        "_fid", "source", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
     )
+    joined = filled.join(carry, ["_fid", "source", "_chunk"], "left")
+    sender = F.coalesce(F.col("_near"), F.col("_carry._hdr"))["sender"]
+    return joined.withColumn("sender", sender).drop("_fid", "_chunk", "_near", "_carry", "_hdr")
 
 
 def attribute_senders(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,21 +77,53 @@ def attribute_senders(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     stripped, so 'Ana-Lu B' reads 'Ana' and a system line keeps its whole text. Lines
     before the first header get NULL. Columns: league_id, source, line_no, sender.
     """
+    marked = chat_lines.select("league_id", "source", "line_no", _header(F.col("line")).alias("_hdr"))
+    return _fill_senders(marked, rules).select("league_id", "source", "line_no", "sender")
+
+
+def _marked_lines(chat_lines: DataFrame, rules: Rules) -> DataFrame:
+    """Header lines and keyword lines, with the header's sender in `_hdr` and the text of
+    keyword lines in `_text`. Only cheap tests run here, at the scan; the result pattern
+    runs after the sender shuffle, where the work is spread over all partitions."""
+    candidate = mentions_keyword(F.col("line"), rules)
     marked = chat_lines.select(
         "league_id",
         "source",
         "line_no",
-        F.when(_is_header(F.col("line")), F.struct(header_sender(F.col("line")).alias("sender"))).alias("_hdr"),
+        "line",
+        _is_header(F.col("line")).alias("_is_hdr"),
+        candidate.alias("_cand"),
+    ).where(F.col("_is_hdr") | F.col("_cand"))
+    return marked.select(
+        "league_id",
+        "source",
+        "line_no",
+        F.when(F.col("_is_hdr"), F.struct(header_sender(F.col("line")).alias("sender"))).alias("_hdr"),
+        F.when(F.col("_cand"), F.col("line")).alias("_text"),
     )
-    return _fill_senders(marked, rules).select("league_id", "source", "line_no", "sender")
+
+
+def _with_groups(df: DataFrame, rules: Rules) -> DataFrame:
+    """Read the digit run, puzzle number and guesses back out of the matched text."""
+    anchored = anchored_result_pattern(rules)
+    return df.withColumn("_run", F.regexp_extract("_match", anchored, 1)).select(
+        "*",
+        puzzle_number(F.col("_run")).alias("puzzle"),
+        F.regexp_extract("_match", anchored, 2).alias("score_raw"),
+    )
+
+
+def first_match(text: Column, rules: Rules) -> Column:
+    """Generator of the leftmost result match of `text`: one row, or none without a match.
+    As a generator the pattern runs once per text and no filter is pushed below it that
+    would run the pattern again."""
+    return F.explode(F.slice(F.regexp_extract_all(text, F.lit(result_pattern(rules)), 0), 1, 1))
 
 
 def _results_with_runs(chat_lines: DataFrame, rules: Rules) -> DataFrame:
-    marked = _marked(chat_lines, rules)
-    # Only header and result lines take part in the sender fill.
-    needed = marked.where(F.col("_hdr").isNotNull() | F.col("_run").isNotNull())
-    filled = _fill_senders(needed, rules)
-    return filled.where(F.col("_run").isNotNull()).withColumn("puzzle", puzzle_number(F.col("_run")))
+    filled = _fill_senders(_marked_lines(chat_lines, rules), rules)
+    matched = filled.select("*", first_match(F.col("_text"), rules).alias("_match"))
+    return _with_groups(matched, rules)
 
 
 def extract_export_results(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -112,13 +146,11 @@ def extract_export_results(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES)
 def extraction_rejects(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Export lines whose first result match holds a puzzle number that is not an integer
     (such as 'Wordle 1 681 3/6'), kept for inspection. Columns: league_id, source, line_no, line."""
-    pattern = result_pattern(rules)
-    matched = mentions_keyword(F.col("line"), rules) & F.col("line").rlike(pattern)
-    return (
-        chat_lines.where(matched)
-        .where(puzzle_number(F.regexp_extract("line", pattern, 1)).isNull())
-        .select("league_id", "source", "line_no", "line")
+    candidate = chat_lines.where(mentions_keyword(F.col("line"), rules)).select(
+        "league_id", "source", "line_no", "line", first_match(F.col("line"), rules).alias("_match")
     )
+    matched = _with_groups(candidate, rules)
+    return matched.where(F.col("puzzle").isNull()).select("league_id", "source", "line_no", "line")
 
 
 def filter_messages(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -130,10 +162,8 @@ def filter_messages(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def _parsed_messages(filtered: DataFrame, rules: Rules) -> DataFrame:
-    pattern = result_pattern(rules)
-    return filtered.where(F.col("text").rlike(pattern)).withColumn(
-        "puzzle", puzzle_number(F.regexp_extract("text", pattern, 1))
-    ).withColumn("score_raw", F.regexp_extract("text", pattern, 2))
+    matched = filtered.select("*", first_match(F.col("text"), rules).alias("_match"))
+    return _with_groups(matched, rules)
 
 
 def parse_message_results(filtered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -49,8 +49,9 @@ def merge_audit(stored: DataFrame, incoming: DataFrame, order: list[str] = INCOM
     for a NULL incoming score); existing otherwise.
 
     Per key only the count of incoming rows up to and including the first non-NULL one
-    matters. It is found by one grouped aggregation; only keys that hold NULL incoming
-    rows before a non-NULL one need a second, small join."""
+    matters. One grouped aggregation finds it whenever a key's NULL rows all come before
+    or all after its first non-NULL row; only keys whose NULL rows straddle it need a
+    second join, restricted to those keys and their NULL rows."""
     rows = _union(stored, incoming, order)
     is_in = F.col("_side") == 1
     per_key = rows.groupBy(*SCORE_KEY).agg(
@@ -59,8 +60,11 @@ def merge_audit(stored: DataFrame, incoming: DataFrame, order: list[str] = INCOM
         F.count_if(is_in).alias("_n"),
         F.count_if(is_in & F.col("score").isNull()).alias("_nulls"),
         F.min(F.when(is_in & F.col("score").isNotNull(), F.col("_o"))).alias("_first"),
+        F.min(F.when(is_in & F.col("score").isNull(), F.col("_o"))).alias("_null_lo"),
+        F.max(F.when(is_in & F.col("score").isNull(), F.col("_o"))).alias("_null_hi"),
     ).where(F.col("_n") > 0)
-    mixed = per_key.where((F.col("_nulls") > 0) & F.col("_first").isNotNull()).select(*SCORE_KEY, "_first")
+    straddles = (F.col("_null_lo") < F.col("_first")) & (F.col("_null_hi") > F.col("_first"))
+    mixed = per_key.where(straddles).select(*SCORE_KEY, "_first")
     null_rows = rows.where(is_in & F.col("score").isNull()).select(*SCORE_KEY, "_o")
     before = (
         null_rows.join(mixed, SCORE_KEY)
@@ -68,7 +72,13 @@ def merge_audit(stored: DataFrame, incoming: DataFrame, order: list[str] = INCOM
         .agg(F.count_if(F.col("_o") < F.col("_first")).alias("_before"))
     )
     keyed = per_key.join(before, SCORE_KEY, "left")
-    lead = F.when(F.col("_first").isNull(), F.col("_n")).otherwise(F.coalesce(F.col("_before"), F.lit(0)) + 1)
+    nulls_before = (
+        F.when(F.col("_nulls") == 0, F.lit(0))
+        .when(F.col("_null_hi") < F.col("_first"), F.col("_nulls"))
+        .when(F.col("_null_lo") > F.col("_first"), F.lit(0))
+        .otherwise(F.col("_before"))
+    )
+    lead = F.when(F.col("_first").isNull(), F.col("_n")).otherwise(nulls_before + 1)
     inserted = F.when(F.col("_stored") == 0, F.lit(1)).otherwise(F.lit(0))
     updated = (
         F.when(F.col("_filled") == 1, F.lit(0))

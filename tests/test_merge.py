@@ -56,6 +56,15 @@ def test_audit_laws_with_leading_nulls(spark):
     assert rows_of(merge.merge_audit(stored, incoming), ["league_id"]) == [(1, 0, 3, 1), (2, 1, 1, 0)]
 
 
+def test_audit_with_nulls_on_both_sides_of_the_first_score(spark):
+    stored = spark.createDataFrame([], SCORES)
+    incoming = spark.createDataFrame(
+        [(1, "Ann", 1, None, "a", 1), (1, "Ann", 1, 4, "a", 2), (1, "Ann", 1, None, "a", 3), (1, "Ann", 1, None, "b", 1)],
+        INCOMING,
+    )
+    assert rows_of(merge.merge_audit(stored, incoming)) == [(1, 1, 1, 2)]
+
+
 def test_live_upsert_last_write_wins(spark):
     day = dt.date(2026, 1, 1)
     stored = spark.createDataFrame([(1, "Ann", 9, "3", day), (1, "Bo", 9, "4", day)], LIVE_SCORES)
