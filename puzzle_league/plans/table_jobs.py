@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puzzle_league.operators import extract, live, merge, panel, reports, scans, standings
+from puzzle_league.operators import extract, live, merge, panel, quality, reports, scans, standings
 from puzzle_league.plans import batch
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.schemas import STANDINGS, STANDINGS_COLUMNS
@@ -262,3 +262,14 @@ def latest_week_reports(
 ) -> DataFrame:
     out = out_dir or new_run_dir(spark, "reports")
     return batch.latest_week_reports(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "scores"), out, rules)
+
+
+# Data quality
+
+
+def score_conflicts(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.score_conflicts(_export_results(spark, tables_dir, rules), rules)
+
+
+def weekly_activity(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.weekly_activity(_export_results(spark, tables_dir, rules), rules)

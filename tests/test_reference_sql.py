@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from puzzle_league.operators import extract_sql, live_sql, merge_sql, panel_sql, reports_sql, standings_sql
+from puzzle_league.operators import extract_sql, live_sql, merge_sql, panel_sql, quality_sql, reports_sql, standings_sql
 from puzzle_league.plans import batch_sql
 from puzzle_league.plans import table_jobs as jobs
 from puzzle_league.schemas import TABLES
@@ -54,6 +54,8 @@ CASES = {
     "export_to_standings": (jobs.export_to_standings, batch_sql.EXPORT_TO_STANDINGS_SQL),
     "sequential_export_merge": (jobs.sequential_export_merge, batch_sql.SEQUENTIAL_EXPORT_MERGE_SQL),
     "latest_week_reports": (jobs.latest_week_reports, batch_sql.LATEST_WEEK_REPORTS_SQL),
+    "score_conflicts": (jobs.score_conflicts, quality_sql.SCORE_CONFLICTS_SQL),
+    "weekly_activity": (jobs.weekly_activity, quality_sql.WEEKLY_ACTIVITY_SQL),
 }
 
 
