@@ -5,7 +5,9 @@ The grid is built without joining posted rows to it: posted rows pass through as
 are, and only the cells nobody posted (grid minus distinct posted keys) are added. A key
 that was reposted many times therefore never meets a join, and the grid cells are
 generated after a fixed-width repartition by (league, player) so one big league does not
-produce all of its cells in one task.
+produce all of its cells in one task. The posted rows feed four branches (bounds, players,
+posted keys and the rows themselves); callers that compute them expensively should
+materialize them first (see `sources.storage.materialize`).
 """
 
 from __future__ import annotations
@@ -76,14 +78,6 @@ def _unposted_cells(posted: DataFrame, bounds: DataFrame, by: tuple[str, ...]) -
     return cells.join(keys, [*by, "player", "puzzle"], "left_anti")
 
 
-def _shared(posted: DataFrame) -> DataFrame:
-    """Posted rows behind one exchange. The grid needs them four times (bounds, players,
-    posted keys and the rows themselves); all four read this one shuffle output instead of
-    extracting the results again. Hashing on (source, line_no), unique per result, keeps a
-    much-reposted key from landing in a single partition."""
-    return posted.repartition("source", "line_no")
-
-
 def _with_unposted(posted: DataFrame, bounds: DataFrame, fill, by: tuple[str, ...] = LEAGUE) -> DataFrame:
     unposted = _unposted_cells(posted, bounds, by).select(
         "league_id",
@@ -100,7 +94,7 @@ def densify_scores(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """Each league's full grid of its distinct players by every puzzle from its smallest to
     its largest result: one row per posted result (reposts included, with their source and
     line_no), or one row with NULL score, source and line_no for a cell nobody posted."""
-    posted = _shared(posted_results(results, rules))
+    posted = posted_results(results, rules)
     return _with_unposted(posted, league_bounds(posted, rules), F.lit(None))
 
 
@@ -118,7 +112,7 @@ def clean_export_results(results: DataFrame, rules: Rules = DEFAULT_RULES, by: t
     """`penalize_missed(densify_scores(results))` in one pass: the penalty is applied while
     the unposted cells are generated. With by=("league_id", "source") every export file is
     cleaned on its own players and puzzle span."""
-    posted = _shared(posted_results(results, rules))
+    posted = posted_results(results, rules)
     fill = F.when(F.col("puzzle") < F.col("_hi"), F.lit(rules.penalty))
     return _with_unposted(posted, league_bounds(posted, rules, by), fill, by)
 

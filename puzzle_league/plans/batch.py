@@ -35,11 +35,13 @@ def ingest_export_scores(
     """Extract results from all exports, clean each league's grid over all its files,
     and merge the grid into the stored scores (first known score wins).
 
-    Writes `rejects` (lines with an unreadable puzzle number), `incoming` (the penalised
-    grid, read by both the merge and its audit), `scores` (the merged table) and `audit`
-    (per league inserted, updated and existing counts) under `out_dir`."""
+    Writes `rejects` (lines with an unreadable puzzle number), `results` (the extracted
+    results, read by four branches of the grid), `incoming` (the penalised grid, read by
+    both the merge and its audit), `scores` (the merged table) and `audit` (per league
+    inserted, updated and existing counts) under `out_dir`."""
     rejects = write_table(extraction_rejects(chat_lines, rules), f"{out_dir}/rejects")
-    incoming = write_table(clean_export_results(extract_export_results(chat_lines, rules), rules), f"{out_dir}/incoming")
+    results = write_table(extract_export_results(chat_lines, rules), f"{out_dir}/results")
+    incoming = write_table(clean_export_results(results, rules), f"{out_dir}/incoming")
     merged = write_table(merge_missing_scores(scores, incoming), f"{out_dir}/scores")
     audit = write_table(merge_audit(scores, incoming), f"{out_dir}/audit")
     return IngestOutput(scores=merged, audit=audit, rejects=rejects)
@@ -86,6 +88,7 @@ def sequential_export_merge(
     current = scores
     for r in range(1, rounds + 1):
         lines = chat_lines.join(files.where(F.col("_round") == r).select("league_id", "source"), ["league_id", "source"], "left_semi")
-        incoming = clean_export_results(extract_export_results(lines, rules), rules, by=("league_id", "source"))
+        results = write_table(extract_export_results(lines, rules), f"{out_dir}/results_round={r}")
+        incoming = clean_export_results(results, rules, by=("league_id", "source"))
         current = write_table(merge_missing_scores(current, incoming), f"{out_dir}/round={r}")
     return current

@@ -13,7 +13,7 @@ from puzzle_league.operators import extract, live, merge, panel, quality, report
 from puzzle_league.plans import batch
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.schemas import STANDINGS, STANDINGS_COLUMNS
-from puzzle_league.sources.storage import new_run_dir, write_partitions, write_table
+from puzzle_league.sources.storage import materialize, new_run_dir, write_partitions, write_table
 from puzzle_league.sources.tables import read_table
 
 # Example bounds of the range reads: the puzzles of the stored export window, and the
@@ -27,7 +27,8 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _export_results(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
-    return extract.extract_export_results(_t(spark, tables_dir, "chat_lines"), rules)
+    """The export results, materialized once: the grid reads them in several branches."""
+    return materialize(extract.extract_export_results(_t(spark, tables_dir, "chat_lines"), rules))
 
 
 def _standings(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
@@ -42,7 +43,7 @@ def attribute_senders(spark: SparkSession, tables_dir: str, rules: Rules = DEFAU
 
 
 def extract_export_results(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return _export_results(spark, tables_dir, rules)
+    return extract.extract_export_results(_t(spark, tables_dir, "chat_lines"), rules)
 
 
 def extraction_rejects(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -207,7 +208,7 @@ def merge_missing_scores(spark: SparkSession, tables_dir: str, rules: Rules = DE
 
 
 def merge_audit(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    incoming = panel.clean_export_results(_export_results(spark, tables_dir, rules), rules)
+    incoming = materialize(panel.clean_export_results(_export_results(spark, tables_dir, rules), rules))
     return merge.merge_audit(_t(spark, tables_dir, "scores"), incoming)
 
 

@@ -36,6 +36,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and return it read from there.
+    Later plans that use it in several branches then scan it instead of recomputing it,
+    and a lost executor does not send them back to the original inputs."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write `df` as parquet at `path` and return the table read back from it."""
     df.write.mode(mode).parquet(path)
