@@ -126,6 +126,33 @@ def _results_with_runs(chat_lines: DataFrame, rules: Rules) -> DataFrame:
     return _with_groups(matched, rules)
 
 
+def export_matches(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every export line with a result match, readable or not, in one pass: league_id,
+    source, line_no, line, player, puzzle (NULL when not an integer) and score_raw.
+    `results_of_matches` and `rejects_of_matches` split it into the two outputs."""
+    return _results_with_runs(chat_lines, rules).select(
+        "league_id",
+        "source",
+        "line_no",
+        F.col("_text").alias("line"),
+        F.col("sender").alias("player"),
+        "puzzle",
+        "score_raw",
+    )
+
+
+def results_of_matches(matches: DataFrame) -> DataFrame:
+    """The readable results of `export_matches`, as `extract_export_results` gives them."""
+    return matches.where(F.col("puzzle").isNotNull()).select(
+        "league_id", "source", "line_no", "player", "puzzle", "score_raw"
+    )
+
+
+def rejects_of_matches(matches: DataFrame) -> DataFrame:
+    """The unreadable matches of `export_matches`, as `extraction_rejects` gives them."""
+    return matches.where(F.col("puzzle").isNull()).select("league_id", "source", "line_no", "line")
+
+
 def extract_export_results(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every posted result in the export lines: the leftmost match of the result pattern
     on a line, with the line's sender (NULL before any header), the puzzle number without

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from puzzle_league.operators.extract import extract_export_results, extraction_rejects
+from puzzle_league.operators.extract import export_matches, extract_export_results, rejects_of_matches, results_of_matches
 from puzzle_league.operators.merge import merge_audit, merge_missing_scores, upsert_standings
 from puzzle_league.operators.panel import clean_export_results
 from puzzle_league.operators.reports import current_reports
@@ -35,12 +35,14 @@ def ingest_export_scores(
     """Extract results from all exports, clean each league's grid over all its files,
     and merge the grid into the stored scores (first known score wins).
 
-    Writes `rejects` (lines with an unreadable puzzle number), `results` (the extracted
-    results, read by four branches of the grid), `incoming` (the penalised grid, read by
+    Writes `matches` (every line with a result match, extracted in one pass and read
+    again by the rejects and by four branches of the grid), `rejects` (lines with an
+    unreadable puzzle number), `incoming` (the penalised grid, read by
     both the merge and its audit), `scores` (the merged table) and `audit` (per league
     inserted, updated and existing counts) under `out_dir`."""
-    rejects = write_table(extraction_rejects(chat_lines, rules), f"{out_dir}/rejects")
-    results = write_table(extract_export_results(chat_lines, rules), f"{out_dir}/results")
+    matches = write_table(export_matches(chat_lines, rules), f"{out_dir}/matches")
+    rejects = write_table(rejects_of_matches(matches), f"{out_dir}/rejects")
+    results = results_of_matches(matches)
     incoming = write_table(clean_export_results(results, rules), f"{out_dir}/incoming")
     merged = write_table(merge_missing_scores(scores, incoming), f"{out_dir}/scores")
     audit = write_table(merge_audit(scores, incoming), f"{out_dir}/audit")
