@@ -67,5 +67,5 @@ def average_leaderboard(live_scores: DataFrame, rules: Rules = DEFAULT_RULES) ->
     averages = normalize_scores(live_scores, rules).groupBy("league_id", "player").agg(
         F.avg("score").alias("average")
     )
-    order = Window.partitionBy("league_id").orderBy("average", "player")
+    order = Window.partitionBy("league_id").orderBy(F.asc_nulls_last("average"), "player")
     return averages.select("league_id", "player", "average", F.row_number().over(order).cast("bigint").alias("position"))

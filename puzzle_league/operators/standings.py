@@ -108,9 +108,12 @@ def latest_week_rows(standings: DataFrame) -> DataFrame:
     return standings.join(latest, WEEK, "left_semi")
 
 
-def current_standings(standings: DataFrame) -> DataFrame:
-    """Each league's latest week with position = order by overall_score, then player."""
-    order = Window.partitionBy("league_id").orderBy("overall_score", "player")
+def current_standings(standings: DataFrame, measure: str = "overall_score") -> DataFrame:
+    """Each league's latest week with position = order by `measure` (overall_score or
+    overall_rank), then player."""
+    if measure not in ("overall_score", "overall_rank"):
+        raise ValueError(f"measure must be overall_score or overall_rank, not {measure!r}")
+    order = Window.partitionBy("league_id").orderBy(measure, "player")
     return latest_week_rows(standings).select(*STANDINGS_COLUMNS, F.row_number().over(order).cast("bigint").alias("position"))
 
 

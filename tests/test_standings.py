@@ -78,3 +78,8 @@ def test_history_keeps_both_versions(spark):
     new = st.standings_from_scores(_scores(spark))
     hist = st.standings_history(new, new)
     assert hist.count() == 2 * new.count()
+
+
+def test_current_standings_by_rank(spark):
+    current = st.current_standings(st.standings_from_scores(_scores(spark)), measure="overall_rank")
+    assert rows_of(current.select("player", "position"), ["position"]) == [("Ben", 1), ("Ann", 2), ("Cy", 3)]
