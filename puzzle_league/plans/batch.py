@@ -82,15 +82,17 @@ def sequential_export_merge(
     file's results are cleaned over that file alone (its own players, span and open last
     puzzle) and merged into the running table. Round r merges the r-th file of every
     league together, so the number of merges is the most files any league has; each
-    round's table is written and read back before the next."""
+    round's table is written and read back before the next. Senders never cross files,
+    so the results of all files are extracted once and split by round."""
     files = chat_lines.select("league_id", "source").distinct()
     order = Window.partitionBy("league_id").orderBy("source")
     files = write_table(files.withColumn("_round", F.row_number().over(order)), f"{out_dir}/files")
+    results = write_table(
+        extract_export_results(chat_lines, rules).join(files, ["league_id", "source"]), f"{out_dir}/results"
+    )
     rounds = files.agg(F.max("_round")).first()[0] or 0
     current = scores
     for r in range(1, rounds + 1):
-        lines = chat_lines.join(files.where(F.col("_round") == r).select("league_id", "source"), ["league_id", "source"], "left_semi")
-        results = write_table(extract_export_results(lines, rules), f"{out_dir}/results_round={r}")
-        incoming = clean_export_results(results, rules, by=("league_id", "source"))
+        incoming = clean_export_results(results.where(F.col("_round") == r).drop("_round"), rules, by=("league_id", "source"))
         current = write_table(merge_missing_scores(current, incoming), f"{out_dir}/round={r}")
     return current

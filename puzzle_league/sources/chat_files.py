@@ -3,7 +3,8 @@
 A text scan carries no line numbers, and a large export is split across many tasks.
 Each split is numbered locally in scan order, then shifted by the line count of the
 splits before it in the same file. Only one row per split travels to the offset
-window, so a huge file is never sorted in a single task.
+window, so a huge file is never sorted in a single task. Sorts lead with a 64-bit hash
+of the file path, so they compare numbers rather than long path strings.
 
 The line reader drops a UTF-8 byte-order mark at the start of a file. Comparing a file's
 size with the bytes of its lines (each plus its '\\n') tells which files had one, and the
@@ -35,6 +36,7 @@ def read_chat_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
         spark.read.options(recursiveFileLookup="true", pathGlobFilter=pattern, lineSep="\n")
         .text(root_path)
         .select(
+            F.xxhash64(F.col("_metadata.file_path")).alias("_fid"),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_size").alias("_size"),
             F.col("_metadata.file_block_start").alias("_block"),
@@ -44,26 +46,27 @@ def read_chat_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
     )
     # Position of each line within its split, in scan order (one split is one sort).
     in_block = raw.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_scan_pos"))
+        "_pos", F.row_number().over(Window.partitionBy("_fid", "_file", "_block").orderBy("_scan_pos"))
     )
     # Lines and bytes per split, then the count of lines in the earlier splits of the file.
-    blocks = raw.groupBy("_file", "_block").agg(
+    blocks = raw.groupBy("_fid", "_file", "_block").agg(
         F.max("_size").alias("_size"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.octet_length("line") + 1).alias("_bytes"),
     )
-    per_file = Window.partitionBy("_file").orderBy("_block")
+    per_file = Window.partitionBy("_fid", "_file").orderBy("_block")
+    whole_file = Window.partitionBy("_fid", "_file")
     blocks = blocks.select(
+        "_fid",
         "_file",
         "_block",
         F.coalesce(
             F.sum("_lines").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         # size - bytes is 3 or 2 (no final newline) when a byte-order mark was dropped.
-        ((F.max("_size").over(Window.partitionBy("_file")) - F.sum("_bytes").over(Window.partitionBy("_file")))
-         >= BOM_BYTES - 1).alias("_bom"),
+        ((F.max("_size").over(whole_file) - F.sum("_bytes").over(whole_file)) >= BOM_BYTES - 1).alias("_bom"),
     )
-    numbered = in_block.join(blocks, ["_file", "_block"])
+    numbered = in_block.join(blocks, ["_fid", "_file", "_block"])
     line_no = (F.col("_offset") + F.col("_pos")).cast("bigint")
     decoded = F.url_decode(F.col("_file"))
     marker = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
