@@ -82,9 +82,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_partitions(df: DataFrame, folder: str, partition_by: list[str]) -> None:
     """Write `df` into `folder` partitioned by `partition_by`, replacing only the
-    partitions it holds rows for; all other partitions stay untouched."""
+    partitions it holds rows for; all other partitions stay untouched. The rebalance hint
+    gathers each partition's rows into few files, and lets adaptive execution split a
+    partition too large for one task."""
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

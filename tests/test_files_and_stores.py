@@ -69,3 +69,16 @@ def test_weekly_partitions_replace_only_written_weeks(spark):
     assert bag(rows_of(after)) == bag(expected)
     write_partitions(new, folder, ["league_id", "week_start"])
     assert bag(rows_of(spark.read.schema(STANDINGS).parquet(folder).select(*STANDINGS.fieldNames()))) == bag(expected)
+
+
+def test_week_scan_prunes_partitions_of_the_store(spark):
+    from puzzle_league.operators.scans import scan_standings
+
+    folder = tempfile.mkdtemp(prefix="weeks-") + "/store"
+    rows = [(1, "Ann", w, w + 6, 3, 1.0, 1.0, 3.0) for w in (1842, 1849, 1856, 1863)]
+    write_partitions(spark.createDataFrame(rows, STANDINGS), folder, ["league_id", "week_start"])
+    store = spark.read.schema(STANDINGS).parquet(folder)
+    picked = scan_standings(store, n=1858)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(week_start" in plan
+    assert [r.week_start for r in picked.collect()] == [1856]
