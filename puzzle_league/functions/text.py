@@ -34,7 +34,8 @@ UNKNOWN_PLAYER = "Unknown"
 def result_pattern(rules: Rules = DEFAULT_RULES) -> str:
     """Posted result: keyword, white space, a run of digits/commas/white space, white space,
     the guesses 1..6 or X, then '/6'. Any letter case; the leftmost match counts."""
-    return rf"(?iU){rules.keyword}\s+([\d,\s]+)\s+([1-{rules.max_guesses}X])/{rules.max_guesses}"
+    keyword = rules.keyword.replace("\\E", "\\E\\\\E\\Q")
+    return rf"(?iU)\Q{keyword}\E\s+([\d,\s]+)\s+([1-{rules.max_guesses}X])/{rules.max_guesses}"
 
 
 def ustrip(col: Column) -> Column:
