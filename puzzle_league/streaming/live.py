@@ -10,15 +10,19 @@ that batch is its first one. Update mode hands those rows to a foreachBatch sink
   * writes the new first deliveries to `first/batch_id=<n>`;
   * parses them, writing results to `results/batch_id=<n>` and unreadable puzzle numbers
     to `rejects/batch_id=<n>`;
-  * optionally upserts the results into the live score table, written as a new version
-    `live/v=<n>` computed from the latest complete version before it;
+  * optionally writes the live score table's change of this micro-batch: the last
+    result per (league_id, player, puzzle), as posted and stamped with its UTC day, to
+    `live/delta/batch_id=<n>`; every `compact_every` micro-batches the whole table is
+    also written as `live/snapshot=<n>`;
   * optionally writes the medal reports of the leagues that changed to
     `reports/batch_id=<n>`.
 
-Every write of micro-batch n goes to a folder named by n and is overwritten on retry, and
-the version it builds on is the latest complete one below n, so a retried or resumed
-batch gives the same files. The deduplication state grows with the distinct messages,
-as the bot's set of processed messages does.
+The live table is the latest complete snapshot (or the initial table) with the later
+deltas applied, the last write by (received_at, seq) winning, so a micro-batch writes
+in proportion to its own results and the reports read only the leagues it changed.
+Every write of micro-batch n goes to a folder named by n and is overwritten on retry, so
+a retried or resumed batch gives the same files. The deduplication state grows with the
+distinct messages, as the bot's set of processed messages does.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from puzzle_league.operators.extract import filter_messages, parse_message_rejects, parse_message_results
-from puzzle_league.operators.live import MESSAGE_KEY, average_leaderboard, upsert_scores
+from puzzle_league.operators.live import MESSAGE_KEY, average_leaderboard, upsert_scores, utc_date
 from puzzle_league.operators.reports import medal_report
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.schemas import LIVE_SCORES, MESSAGES
@@ -51,6 +55,7 @@ class LiveJob:
     checkpoint  checkpoint folder of the query (offsets, commits, deduplication state)
     live_table  initial live score table (parquet), or None to keep no table
     leagues     league list (parquet) for the medal reports, or None for no reports
+    compact_every  micro-batches between full snapshots of the live table
     """
 
     source: str
@@ -59,6 +64,7 @@ class LiveJob:
     live_table: str | None = None
     leagues: str | None = None
     max_files_per_trigger: int | None = None
+    compact_every: int = 100
 
 
 def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,13 +97,27 @@ def new_first_deliveries(aggregated_batch: DataFrame) -> DataFrame:
     )
 
 
-def latest_live_table(spark: SparkSession, job: LiveJob, before: int | None = None) -> DataFrame:
-    """The live score table: the latest complete version below `before` (all versions when
-    None), else the initial table."""
-    versions = [v for v in committed_versions(spark, f"{job.out_dir}/live") if before is None or v < before]
-    if versions:
-        return spark.read.schema(LIVE_SCORES).parquet(f"{job.out_dir}/live/v={versions[-1]}")
-    return spark.read.schema(LIVE_SCORES).parquet(job.live_table)
+DELTA_SCHEMA = "league_id bigint, player string, puzzle bigint, score string, saved_on date, received_at timestamp_ntz, seq bigint"
+
+
+def live_table(spark: SparkSession, job: LiveJob, upto: int | None = None) -> DataFrame:
+    """The live score table after micro-batch `upto` (after all of them when None): the
+    latest complete snapshot at or below it, or the initial table, with the later deltas
+    applied by `upsert_scores`."""
+    snapshots = [v for v in committed_versions(spark, f"{job.out_dir}/live", "snapshot=") if upto is None or v <= upto]
+    base_id = snapshots[-1] if snapshots else -1
+    base_path = f"{job.out_dir}/live/snapshot={base_id}" if snapshots else job.live_table
+    base = spark.read.schema(LIVE_SCORES).parquet(base_path)
+    deltas = [v for v in committed_versions(spark, f"{job.out_dir}/live/delta", "batch_id=") if v > base_id and (upto is None or v <= upto)]
+    if not deltas:
+        return base
+    changes = spark.read.schema(DELTA_SCHEMA).parquet(*[f"{job.out_dir}/live/delta/batch_id={v}" for v in deltas])
+    return upsert_scores(base, changes.withColumnRenamed("score", "score_raw"))
+
+
+def latest_live_table(spark: SparkSession, job: LiveJob) -> DataFrame:
+    """The live score table after every micro-batch so far."""
+    return live_table(spark, job)
 
 
 def _batch_writer(job: LiveJob, rules: Rules):
@@ -114,14 +134,26 @@ def _batch_writer(job: LiveJob, rules: Rules):
             saved = spark.read.parquet(f"{job.out_dir}/results/batch_id={batch_id}")
             if saved.isEmpty():
                 return
-            table = upsert_scores(latest_live_table(spark, job, before=batch_id), saved)
-            table.write.mode("overwrite").parquet(f"{job.out_dir}/live/v={batch_id}")
+            last = F.max_by(
+                F.struct(F.col("score_raw").alias("score"), "saved_on", "received_at", "seq"), F.struct("received_at", "seq")
+            )
+            delta = (
+                saved.withColumn("saved_on", utc_date(saved, "received_at"))
+                .groupBy("league_id", "player", "puzzle")
+                .agg(last.alias("_last"))
+                .select("league_id", "player", "puzzle", "_last.*")
+            )
+            delta.write.mode("overwrite").parquet(f"{job.out_dir}/live/delta/batch_id={batch_id}")
+            if (batch_id + 1) % job.compact_every == 0:
+                live_table(spark, job, upto=batch_id).write.mode("overwrite").parquet(
+                    f"{job.out_dir}/live/snapshot={batch_id}"
+                )
             if job.leagues is None:
                 return
-            live = spark.read.schema(LIVE_SCORES).parquet(f"{job.out_dir}/live/v={batch_id}")
             changed = saved.select("league_id").distinct()
+            live = live_table(spark, job, upto=batch_id).join(changed, "league_id", "left_semi")
             leagues = spark.read.parquet(job.leagues).join(changed, "league_id", "left_semi")
-            reports = medal_report(leagues, average_leaderboard(live.join(changed, "league_id", "left_semi"), rules))
+            reports = medal_report(leagues, average_leaderboard(live, rules))
             reports.write.mode("overwrite").parquet(f"{job.out_dir}/reports/batch_id={batch_id}")
         finally:
             fresh.unpersist()

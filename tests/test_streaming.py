@@ -52,6 +52,7 @@ def test_live_stream_equals_batch(spark):
         live_table=f"{folder}/live_scores",
         leagues=f"{folder}/leagues",
         max_files_per_trigger=1,
+        compact_every=2,
     )
     rows = _deliveries()
     chunks = [rows[0:3], rows[3:5], rows[5:7], rows[7:]]
@@ -71,3 +72,4 @@ def test_live_stream_equals_batch(spark):
     assert bag(rows_of(read_final_reports(spark, job))) == bag(rows_of(expected_reports))
     emitted = spark.read.parquet(f"{job.out_dir}/reports")
     assert emitted.select("league_id").distinct().count() == 2
+    assert spark.read.parquet(f"{job.out_dir}/live/snapshot=1").count() > 0
