@@ -54,9 +54,11 @@ def posted_results(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def league_bounds(posted: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = LEAGUE) -> DataFrame:
-    """Smallest and largest puzzle per league (or per `by` group), failing the job when a
-    group spans more than `rules.max_span` puzzles (a mistyped puzzle number)."""
+    """Smallest and largest puzzle per league (or per `by` group). With `rules.max_span`
+    set, the job fails when a group spans more puzzles than that (a mistyped number)."""
     bounds = posted.groupBy(*by).agg(F.min("puzzle").alias("_lo"), F.max("puzzle").alias("_hi"))
+    if rules.max_span is None:
+        return bounds
     span = F.col("_hi") - F.col("_lo") + 1
     guard = F.when(
         span > rules.max_span,
