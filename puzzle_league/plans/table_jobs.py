@@ -27,8 +27,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _export_results(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
-    """The export results, materialized once: the grid reads them in several branches."""
-    return materialize(extract.extract_export_results(_t(spark, tables_dir, "chat_lines"), rules))
+    return extract.extract_export_results(_t(spark, tables_dir, "chat_lines"), rules)
+
+
+def _grid_input(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
+    """The export results, materialized once: the grid reads them in four branches."""
+    return materialize(_export_results(spark, tables_dir, rules))
 
 
 def _standings(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
@@ -39,26 +43,32 @@ def _standings(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
 
 
 def attribute_senders(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every export line with the sender of the nearest header at or above it in its file."""
     return extract.attribute_senders(_t(spark, tables_dir, "chat_lines"), rules)
 
 
 def extract_export_results(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every result posted in the exports, with sender, puzzle number and raw guesses."""
     return extract.extract_export_results(_t(spark, tables_dir, "chat_lines"), rules)
 
 
 def extraction_rejects(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Export lines whose first result holds a puzzle number that is not an integer."""
     return extract.extraction_rejects(_t(spark, tables_dir, "chat_lines"), rules)
 
 
 def filter_messages(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live deliveries that mention the keyword, text stripped."""
     return extract.filter_messages(_t(spark, tables_dir, "messages"), rules)
 
 
 def extract_message_results(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Result and sender of every live delivery that posts one."""
     return extract.extract_message_results(_t(spark, tables_dir, "messages"), rules)
 
 
 def message_rejects(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live deliveries whose result holds an unreadable puzzle number."""
     return extract.message_rejects(_t(spark, tables_dir, "messages"), rules)
 
 
@@ -66,77 +76,95 @@ def message_rejects(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT
 
 
 def normalize_scores(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The live scores as numbers: 1..6 as posted, X or x as 7."""
     return panel.normalize_scores(_t(spark, tables_dir, "live_scores"), rules)
 
 
 def assign_weeks(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every stored score with the Sunday-to-Saturday week of its puzzle."""
     return panel.assign_weeks(_t(spark, tables_dir, "scores"), rules)
 
 
 def densify_scores(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return panel.densify_scores(_export_results(spark, tables_dir, rules), rules)
+    """Each league's full player-by-puzzle grid over its export results."""
+    return panel.densify_scores(_grid_input(spark, tables_dir, rules), rules)
 
 
 def penalize_missed(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return panel.clean_export_results(_export_results(spark, tables_dir, rules), rules)
+    """The grid with missed days set to 7, the league's latest puzzle left open."""
+    return panel.clean_export_results(_grid_input(spark, tables_dir, rules), rules)
 
 
 def grid_spans(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Size of each league's export grid: puzzle span, players and cells."""
     return panel.grid_spans(_export_results(spark, tables_dir, rules), rules)
 
 
 def missed_days(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return panel.missed_days(panel.clean_export_results(_export_results(spark, tables_dir, rules), rules))
+    """Per league player, the days penalised for not posting and the days still open."""
+    return panel.missed_days(panel.clean_export_results(_grid_input(spark, tables_dir, rules), rules))
 
 
 # Weekly totals and standings
 
 
 def observed_weeks(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each league's weeks that hold stored score rows."""
     return standings.observed_weeks(_t(spark, tables_dir, "scores"), rules)
 
 
 def weekly_scores(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each player's total per league week of the stored scores."""
     return standings.weekly_scores(_t(spark, tables_dir, "scores"), rules)
 
 
 def total_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's all-time total per league."""
     return standings.total_scores(_t(spark, tables_dir, "scores"))
 
 
 def rank_weeks(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Weekly totals ranked within their league week, ties sharing the mean position."""
     return standings.rank_weeks(standings.weekly_scores(_t(spark, tables_dir, "scores"), rules))
 
 
 def running_standings(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Weekly ranks with each player's running score and rank sums: the standings."""
     return _standings(spark, tables_dir, rules)
 
 
 def latest_per_player(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each player's own latest standings row, totals named AT_score and AT_rank."""
     return standings.latest_per_player(_standings(spark, tables_dir, rules))
 
 
 def current_standings(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each league's latest week of standings, in order of overall score."""
     return standings.current_standings(_standings(spark, tables_dir, rules))
 
 
 def progress_series(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each player's week-by-week overall score and overall rank."""
     return standings.progress_series(_standings(spark, tables_dir, rules))
 
 
 def league_current_leaders(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The players with the lowest overall score in each league's latest week."""
     return standings.league_current_leaders(standings.current_standings(_standings(spark, tables_dir, rules)))
 
 
 def weekly_winners(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The players with the lowest total of each league week."""
     return standings.weekly_winners(standings.rank_weeks(standings.weekly_scores(_t(spark, tables_dir, "scores"), rules)))
 
 
 def standings_history(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The stored standings and the newly computed ones, one after the other."""
     return standings.standings_history(_t(spark, tables_dir, "standings"), _standings(spark, tables_dir, rules))
 
 
 def average_leaderboard(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mean posted live score per league player, with positions."""
     return live.average_leaderboard(_t(spark, tables_dir, "live_scores"), rules)
 
 
@@ -144,27 +172,33 @@ def average_leaderboard(spark: SparkSession, tables_dir: str, rules: Rules = DEF
 
 
 def weekly_report(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The weekly score-and-rank text of each league's latest week."""
     return reports.weekly_report(standings.current_standings(_standings(spark, tables_dir, rules)))
 
 
 def overall_report(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The all-time score-and-rank text of each league's latest week."""
     return reports.overall_report(standings.current_standings(_standings(spark, tables_dir, rules)))
 
 
 def weekly_report_history(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The weekly score-and-rank text of every league week."""
     return reports.weekly_report_history(_standings(spark, tables_dir, rules))
 
 
 def overall_report_history(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The all-time score-and-rank text of every league week."""
     return reports.overall_report_history(_standings(spark, tables_dir, rules))
 
 
 def medal_report(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each league's live medal board text."""
     board = live.average_leaderboard(_t(spark, tables_dir, "live_scores"), rules)
     return reports.medal_report(_t(spark, tables_dir, "leagues"), board)
 
 
 def progress_summary(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each league's progress summary texts, by score and by rank."""
     return reports.progress_summary(standings.latest_per_player(_standings(spark, tables_dir, rules)))
 
 
@@ -178,6 +212,7 @@ def scan_scores(
     hi: int | None = SCORE_RANGE[1],
     n: int | None = None,
 ) -> DataFrame:
+    """Stored scores in a puzzle range, with positions by puzzle and player."""
     return scans.scan_scores(_t(spark, tables_dir, "scores"), lo, hi, n)
 
 
@@ -188,6 +223,7 @@ def scan_standings(
     week_end: int | None = STANDINGS_RANGE[1],
     n: int | None = None,
 ) -> DataFrame:
+    """Stored standings whose weeks lie inside given bounds, or hold a puzzle."""
     return scans.scan_standings(_t(spark, tables_dir, "standings"), week_start, week_end, n)
 
 
@@ -199,16 +235,19 @@ def _live_incoming(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFr
 
 
 def upsert_scores(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The live score table with the live results applied, the last write winning."""
     return live.upsert_scores(_t(spark, tables_dir, "live_scores"), _live_incoming(spark, tables_dir, rules))
 
 
 def merge_missing_scores(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    incoming = panel.clean_export_results(_export_results(spark, tables_dir, rules), rules)
+    """The stored scores filled with the export results, the first known score winning."""
+    incoming = panel.clean_export_results(_grid_input(spark, tables_dir, rules), rules)
     return merge.merge_missing_scores(_t(spark, tables_dir, "scores"), incoming)
 
 
 def merge_audit(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    incoming = materialize(panel.clean_export_results(_export_results(spark, tables_dir, rules), rules))
+    """Per league, the export rows the merge inserts, updates or finds filled."""
+    incoming = materialize(panel.clean_export_results(_grid_input(spark, tables_dir, rules), rules))
     return merge.merge_audit(_t(spark, tables_dir, "scores"), incoming)
 
 
@@ -230,7 +269,7 @@ def write_weekly_partitions(
     replacing its partition. Returns every row in the store afterwards."""
     folder = f"{out_dir or new_run_dir(spark, 'weekly')}/standings_by_week"
     parts = ["league_id", "week_start"]
-    write_partitions(_t(spark, tables_dir, "standings"), folder, parts)
+    write_partitions(_t(spark, tables_dir, "standings"), folder, parts, mode="errorifexists")
     write_partitions(_standings(spark, tables_dir, rules), folder, parts)
     return spark.read.schema(STANDINGS).parquet(folder).select(*STANDINGS_COLUMNS)
 
@@ -238,6 +277,7 @@ def write_weekly_partitions(
 def ingest_export_scores(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
+    """The batch ingest of all exports into the stored scores (audit and rejects written)."""
     out = out_dir or new_run_dir(spark, "ingest")
     return batch.ingest_export_scores(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "scores"), out, rules).scores
 
@@ -245,6 +285,7 @@ def ingest_export_scores(
 def export_to_standings(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
+    """The full batch run from exports to the new standings table."""
     out = out_dir or new_run_dir(spark, "export-standings")
     return batch.export_to_standings(
         _t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "scores"), _t(spark, tables_dir, "standings"), out, rules
@@ -254,6 +295,7 @@ def export_to_standings(
 def sequential_export_merge(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
+    """The stored scores after merging the export files one at a time, oldest first."""
     out = out_dir or new_run_dir(spark, "sequential")
     return batch.sequential_export_merge(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "scores"), out, rules)
 
@@ -261,6 +303,7 @@ def sequential_export_merge(
 def latest_week_reports(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
+    """Each league's latest-week report texts after the batch ingest."""
     out = out_dir or new_run_dir(spark, "reports")
     return batch.latest_week_reports(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "scores"), out, rules)
 
@@ -269,8 +312,10 @@ def latest_week_reports(
 
 
 def score_conflicts(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Keys posted with more than one distinct score in the exports."""
     return quality.score_conflicts(_export_results(spark, tables_dir, rules), rules)
 
 
 def weekly_activity(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per league week of the exports: posting players, posts, keys and failures."""
     return quality.weekly_activity(_export_results(spark, tables_dir, rules), rules)

@@ -80,14 +80,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_partitions(df: DataFrame, folder: str, partition_by: list[str]) -> None:
-    """Write `df` into `folder` partitioned by `partition_by`, replacing only the
-    partitions it holds rows for; all other partitions stay untouched. The rebalance hint
-    gathers each partition's rows into few files, and lets adaptive execution split a
-    partition too large for one task."""
+def write_partitions(df: DataFrame, folder: str, partition_by: list[str], mode: str = "overwrite") -> None:
+    """Write `df` into `folder` partitioned by `partition_by`. In the default mode only the
+    partitions it holds rows for are replaced and all others stay untouched;
+    "errorifexists" creates a new store. The rebalance hint gathers each partition's rows
+    into few files, and lets adaptive execution split a partition too large for one task."""
     (
         df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(folder)
