@@ -15,9 +15,15 @@ from puzzle_league.operators.extract import export_matches, extract_export_resul
 from puzzle_league.operators.merge import merge_audit, merge_missing_scores, upsert_standings
 from puzzle_league.operators.panel import clean_export_results
 from puzzle_league.operators.reports import current_reports
-from puzzle_league.operators.standings import current_standings, standings_from_scores
+from puzzle_league.operators.standings import current_standings, rank_weeks, running_standings, weekly_scores
 from puzzle_league.rules import DEFAULT_RULES, Rules
-from puzzle_league.sources.storage import write_table
+from puzzle_league.sources.storage import materialize, write_table
+
+
+def standings_of(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Running standings of a score table, the weekly totals materialized once because
+    the rank histogram and the rank join both read them."""
+    return running_standings(rank_weeks(materialize(weekly_scores(scores, rules))))
 
 
 @dataclass(frozen=True)
@@ -60,7 +66,7 @@ def export_to_standings(
     week by week, accumulate standings and upsert them over the stored standings.
     Returns the new standings table written to `<out_dir>/standings`."""
     ingest = ingest_export_scores(chat_lines, scores, out_dir, rules)
-    fresh = standings_from_scores(ingest.scores, rules)
+    fresh = standings_of(ingest.scores, rules)
     return write_table(upsert_standings(standings, fresh), f"{out_dir}/standings")
 
 
@@ -71,7 +77,7 @@ def latest_week_reports(
     from the standings of the refreshed score table.
     Columns: league_id, week_start, weekly_report, overall_report."""
     ingest = ingest_export_scores(chat_lines, scores, out_dir, rules)
-    current = current_standings(standings_from_scores(ingest.scores, rules))
+    current = current_standings(materialize(standings_of(ingest.scores, rules)))
     return current_reports(current)
 
 

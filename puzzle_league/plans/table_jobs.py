@@ -35,8 +35,21 @@ def _grid_input(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame
     return materialize(_export_results(spark, tables_dir, rules))
 
 
+def _ranked(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
+    """Weekly totals, materialized once (the rank histogram and the rank join both read
+    them), then ranked."""
+    weekly = materialize(standings.weekly_scores(_t(spark, tables_dir, "scores"), rules))
+    return standings.rank_weeks(weekly)
+
+
 def _standings(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
-    return standings.standings_from_scores(_t(spark, tables_dir, "scores"), rules)
+    return standings.running_standings(_ranked(spark, tables_dir, rules))
+
+
+def _standings_table(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
+    """The standings, materialized for jobs that read them in several branches (the
+    latest week and its rows, the leaders and their minimum)."""
+    return materialize(_standings(spark, tables_dir, rules))
 
 
 # Extraction
@@ -125,7 +138,7 @@ def total_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_weeks(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weekly totals ranked within their league week, ties sharing the mean position."""
-    return standings.rank_weeks(standings.weekly_scores(_t(spark, tables_dir, "scores"), rules))
+    return _ranked(spark, tables_dir, rules)
 
 
 def running_standings(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -140,7 +153,7 @@ def latest_per_player(spark: SparkSession, tables_dir: str, rules: Rules = DEFAU
 
 def current_standings(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each league's latest week of standings, in order of overall score."""
-    return standings.current_standings(_standings(spark, tables_dir, rules))
+    return standings.current_standings(_standings_table(spark, tables_dir, rules))
 
 
 def progress_series(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -150,12 +163,12 @@ def progress_series(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT
 
 def league_current_leaders(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The players with the lowest overall score in each league's latest week."""
-    return standings.league_current_leaders(standings.current_standings(_standings(spark, tables_dir, rules)))
+    return standings.league_current_leaders(standings.current_standings(_standings_table(spark, tables_dir, rules)))
 
 
 def weekly_winners(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The players with the lowest total of each league week."""
-    return standings.weekly_winners(standings.rank_weeks(standings.weekly_scores(_t(spark, tables_dir, "scores"), rules)))
+    return standings.weekly_winners(materialize(_ranked(spark, tables_dir, rules)))
 
 
 def standings_history(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -173,12 +186,12 @@ def average_leaderboard(spark: SparkSession, tables_dir: str, rules: Rules = DEF
 
 def weekly_report(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The weekly score-and-rank text of each league's latest week."""
-    return reports.weekly_report(standings.current_standings(_standings(spark, tables_dir, rules)))
+    return reports.weekly_report(standings.current_standings(_standings_table(spark, tables_dir, rules)))
 
 
 def overall_report(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The all-time score-and-rank text of each league's latest week."""
-    return reports.overall_report(standings.current_standings(_standings(spark, tables_dir, rules)))
+    return reports.overall_report(standings.current_standings(_standings_table(spark, tables_dir, rules)))
 
 
 def weekly_report_history(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
