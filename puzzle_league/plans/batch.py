@@ -21,9 +21,9 @@ from puzzle_league.sources.storage import materialize, write_table
 
 
 def standings_of(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Running standings of a score table, the weekly totals materialized once because
-    the rank histogram and the rank join both read them."""
-    return running_standings(rank_weeks(materialize(weekly_scores(scores, rules))))
+    """Running standings of a score table, materialized: the upsert and the reports read
+    them in two branches each."""
+    return materialize(running_standings(rank_weeks(weekly_scores(scores, rules))))
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def latest_week_reports(
     from the standings of the refreshed score table.
     Columns: league_id, week_start, weekly_report, overall_report."""
     ingest = ingest_export_scores(chat_lines, scores, out_dir, rules)
-    current = current_standings(materialize(standings_of(ingest.scores, rules)))
+    current = current_standings(standings_of(ingest.scores, rules))
     return current_reports(current)
 
 

@@ -36,10 +36,9 @@ def _grid_input(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame
 
 
 def _ranked(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
-    """Weekly totals, materialized once (the rank histogram and the rank join both read
-    them), then ranked."""
-    weekly = materialize(standings.weekly_scores(_t(spark, tables_dir, "scores"), rules))
-    return standings.rank_weeks(weekly)
+    """Weekly totals ranked. The rank histogram and the rank join both aggregate the
+    scores; the second pass is a partially aggregated scan, cheaper than storing them."""
+    return standings.rank_weeks(standings.weekly_scores(_t(spark, tables_dir, "scores"), rules))
 
 
 def _standings(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
@@ -270,7 +269,7 @@ def upsert_standings(
     """Upsert the standings computed from the stored scores into the stored standings,
     written as a new table version."""
     out = out_dir or new_run_dir(spark, "standings")
-    table = merge.upsert_standings(_t(spark, tables_dir, "standings"), _standings(spark, tables_dir, rules))
+    table = merge.upsert_standings(_t(spark, tables_dir, "standings"), _standings_table(spark, tables_dir, rules))
     return write_table(table, f"{out}/standings")
 
 
