@@ -83,10 +83,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_partitions(df: DataFrame, folder: str, partition_by: list[str], mode: str = "overwrite") -> None:
     """Write `df` into `folder` partitioned by `partition_by`. In the default mode only the
     partitions it holds rows for are replaced and all others stay untouched;
-    "errorifexists" creates a new store. The rebalance hint gathers each partition's rows
-    into few files, and lets adaptive execution split a partition too large for one task."""
+    "errorifexists" creates a new store. Rows are hashed on the partition columns over the
+    session's shuffle width, a fixed number adaptive execution does not coalesce: every
+    partition is written as one file by one task, and many small partitions are written
+    in parallel rather than by the one task a coalesced shuffle would leave."""
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.hint("rebalance", *partition_by)
+        df.repartition(width, *partition_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
