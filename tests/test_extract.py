@@ -1,5 +1,7 @@
 """Result and sender extraction from export lines and live messages."""
 
+# The chat lines, names and live messages in these tests are made up for the tests.
+
 from __future__ import annotations
 
 from puzzle_league.operators import extract

@@ -1,5 +1,7 @@
 """Chat export files read back as lines, and the week-partitioned standings store."""
 
+# The chat export files and standings rows here are made up for the tests.
+
 from __future__ import annotations
 
 import os

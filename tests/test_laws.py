@@ -1,5 +1,7 @@
 """Laws of the panel, the ranks and the merges, over small random leagues."""
 
+# The posted results are generated at random for the tests.
+
 from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings

@@ -1,5 +1,7 @@
 """Merges of export rows and live results into the stored tables."""
 
+# The players, scores and live messages here are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Typed scores, weeks, the dense grid and missed-day penalties."""
 
+# The posted results here are made up for the tests.
+
 from __future__ import annotations
 
 import pytest

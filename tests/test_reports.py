@@ -1,5 +1,7 @@
 """Report texts, compared character for character."""
 
+# The players and scores here are made up for the tests.
+
 from __future__ import annotations
 
 from puzzle_league.operators import live, reports

@@ -1,5 +1,7 @@
 """Weekly totals, tie-averaged ranks and running standings."""
 
+# The players and scores here are made up for the tests.
+
 from __future__ import annotations
 
 from pyspark.sql import functions as F
