@@ -21,9 +21,12 @@ PACKAGE_FOLDER = "puzzle_league"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: the session's checkpoint directory."""
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if found:
-        return found.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="puzzle-league-")
