@@ -100,11 +100,17 @@ def new_first_deliveries(aggregated_batch: DataFrame) -> DataFrame:
 DELTA_SCHEMA = "league_id bigint, player string, puzzle bigint, score string, saved_on date, received_at timestamp_ntz, seq bigint"
 
 
-def live_table(spark: SparkSession, job: LiveJob, upto: int | None = None) -> DataFrame:
+def live_table(
+    spark: SparkSession, job: LiveJob, upto: int | None = None, snapshot_below: int | None = None
+) -> DataFrame:
     """The live score table after micro-batch `upto` (after all of them when None): the
-    latest complete snapshot at or below it, or the initial table, with the later deltas
-    applied by `upsert_scores`."""
-    snapshots = [v for v in committed_versions(spark, f"{job.out_dir}/live", "snapshot=") if upto is None or v <= upto]
+    latest complete snapshot at or below it (below `snapshot_below` when given), or the
+    initial table, with the later deltas applied by `upsert_scores`."""
+    snapshots = [
+        v
+        for v in committed_versions(spark, f"{job.out_dir}/live", "snapshot=")
+        if (upto is None or v <= upto) and (snapshot_below is None or v < snapshot_below)
+    ]
     base_id = snapshots[-1] if snapshots else -1
     base_path = f"{job.out_dir}/live/snapshot={base_id}" if snapshots else job.live_table
     base = spark.read.schema(LIVE_SCORES).parquet(base_path)
@@ -145,7 +151,9 @@ def _batch_writer(job: LiveJob, rules: Rules):
             )
             delta.write.mode("overwrite").parquet(f"{job.out_dir}/live/delta/batch_id={batch_id}")
             if (batch_id + 1) % job.compact_every == 0:
-                live_table(spark, job, upto=batch_id).write.mode("overwrite").parquet(
+                # Built from older snapshots only: a retried batch never reads the
+                # snapshot it is rewriting.
+                live_table(spark, job, upto=batch_id, snapshot_below=batch_id).write.mode("overwrite").parquet(
                     f"{job.out_dir}/live/snapshot={batch_id}"
                 )
             if job.leagues is None:
