@@ -31,3 +31,28 @@ def test_one_pass_matches_split_like_the_separate_jobs(spark, data_root):
     matches = extract.export_matches(chat_lines)
     assert bag(extract.results_of_matches(matches).collect()) == bag(extract.extract_export_results(chat_lines).collect())
     assert bag(extract.rejects_of_matches(matches).collect()) == bag(extract.extraction_rejects(chat_lines).collect())
+
+
+def test_sequential_merge_cleans_each_file_on_its_own(spark):
+    # Two made-up exports of one league: Cy posts only in the first, and the second
+    # fills Ben's open puzzle and offers a penalty for a puzzle Ann already has.
+    from puzzle_league.schemas import CHAT_LINES, SCORES
+
+    first = ["1/1/26, 9:00 AM - Ann: Wordle 1 3/6", "1/1/26, 9:01 AM - Ben: Wordle 1 4/6",
+             "1/1/26, 9:02 AM - Cy: Wordle 1 2/6", "1/2/26, 9:00 AM - Ann: Wordle 2 5/6"]
+    second = ["1/2/26, 9:30 AM - Ben: Wordle 2 6/6", "1/3/26, 9:00 AM - Ann: Wordle 3 2/6"]
+    rows = [(1, "exports/1/chat_001.txt", i + 1, line) for i, line in enumerate(first)]
+    rows += [(1, "exports/1/chat_002.txt", i + 1, line) for i, line in enumerate(second)]
+    chat_lines = spark.createDataFrame(rows, CHAT_LINES)
+    empty = spark.createDataFrame([], SCORES)
+    seq = batch.sequential_export_merge(chat_lines, empty, tempfile.mkdtemp(prefix="seq-"))
+    got = sorted((r.player, r.puzzle, r.score) for r in seq.collect())
+    assert got == [
+        ("Ann", 1, 3), ("Ann", 2, 5), ("Ann", 3, 2),
+        ("Ben", 1, 4), ("Ben", 2, 6), ("Ben", 3, None),
+        ("Cy", 1, 2), ("Cy", 2, None),
+    ]
+    together = batch.ingest_export_scores(chat_lines, empty, tempfile.mkdtemp(prefix="all-")).scores
+    assert sorted((r.player, r.puzzle, r.score) for r in together.where("player = 'Cy'").collect()) == [
+        ("Cy", 1, 2), ("Cy", 2, 7), ("Cy", 3, None)
+    ]
