@@ -65,3 +65,14 @@ def test_two_decimals_round_the_binary_value(spark):
     assert got == [("4.12", "4.125"), ("3.50", "3.5"), ("4.03", "4.025"), ("2.67", "2.675"),
                    ("10000000.00", "10000000.0"), ("2.50", "2.5"), ("-0.50", "-0.5")]
     assert [f"{v:.2f}" for (v,) in df.collect()] == [r[0] for r in got]
+
+
+def test_tied_players_do_not_share_a_medal(spark):
+    import datetime as dt
+
+    day = dt.date(2026, 1, 1)
+    rows = [(7, name, 1, "4", day) for name in ["Zed", "Amy", "Moe", "Bob"]]
+    board = live.average_leaderboard(spark.createDataFrame(rows, LIVE_SCORES))
+    leagues = spark.createDataFrame([(7, "g", dt.datetime(2025, 1, 1))], LEAGUES)
+    (text,) = [r.report for r in reports.medal_report(leagues, board).collect()]
+    assert text.split("\n")[2:6] == ["\U0001f947 Amy: 4.00", "\U0001f948 Bob: 4.00", "\U0001f949 Moe: 4.00", "4. Zed: 4.00"]
