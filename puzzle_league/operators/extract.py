@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from puzzle_league.functions.text import (
     EXPORT_HEADER,
     anchored_result_pattern,
-    live_sender,
     header_sender,
+    live_sender,
     mentions_keyword,
     puzzle_number,
     result_pattern,
