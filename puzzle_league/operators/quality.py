@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puzzle_league.functions.weeks import week_end, week_start
@@ -38,3 +38,30 @@ def weekly_activity(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         F.countDistinct("player", "puzzle").alias("keys"),
         F.count_if(F.col("score") == rules.penalty).alias("failures"),
     )
+
+
+def player_streaks(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per league player of the stored scores, the longest run of consecutive puzzles
+    solved (1..max_guesses guesses; a failure, a penalty or an open day ends a run) and
+    the puzzle it ended on, the latest such run on ties. A player who never solved one
+    has a streak of 0 and no end. Runs come from gaps and islands: among solved puzzles
+    in order, puzzle minus position is constant along a run."""
+    solved = scores.where(F.col("score").between(1, rules.max_guesses))
+    order = Window.partitionBy("league_id", "player").orderBy("puzzle")
+    runs = (
+        solved.withColumn("_island", F.col("puzzle") - F.row_number().over(order))
+        .groupBy("league_id", "player", "_island")
+        .agg(F.count(F.lit(1)).alias("_length"), F.max("puzzle").alias("_end"))
+    )
+    best = runs.groupBy("league_id", "player").agg(F.max(F.struct("_length", "_end")).alias("_best"))
+    return (
+        scores.select("league_id", "player")
+        .distinct()
+        .join(best, ["league_id", "player"], "left")
+        .select(
+            "league_id",
+            "player",
+            F.coalesce(F.col("_best._length"), F.lit(0)).cast("bigint").alias("longest_streak"),
+            F.col("_best._end").alias("streak_end"),
+        )
+    )

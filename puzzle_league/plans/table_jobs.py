@@ -331,3 +331,8 @@ def score_conflicts(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT
 def weekly_activity(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per league week of the exports: posting players, posts, keys and failures."""
     return quality.weekly_activity(_export_results(spark, tables_dir, rules), rules)
+
+
+def player_streaks(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per league player, the longest run of consecutive solved puzzles in the stored scores."""
+    return quality.player_streaks(_t(spark, tables_dir, "scores"), rules)

@@ -56,6 +56,7 @@ CASES = {
     "latest_week_reports": (jobs.latest_week_reports, batch_sql.LATEST_WEEK_REPORTS_SQL),
     "score_conflicts": (jobs.score_conflicts, quality_sql.SCORE_CONFLICTS_SQL),
     "weekly_activity": (jobs.weekly_activity, quality_sql.WEEKLY_ACTIVITY_SQL),
+    "player_streaks": (jobs.player_streaks, quality_sql.PLAYER_STREAKS_SQL),
 }
 
 
