@@ -63,7 +63,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, base: str, prefix: str = "v=") -> list[int]:
+def committed_versions(spark: SparkSession, base: str, prefix: str) -> list[int]:
     """Numbers of the complete versions `<base>/<prefix><n>` (those with a _SUCCESS marker)."""
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
