@@ -84,3 +84,12 @@ def test_week_scan_prunes_partitions_of_the_store(spark):
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(week_start" in plan
     assert [r.week_start for r in picked.collect()] == [1856]
+
+
+def test_runs_write_under_the_shared_folder(spark):
+    from puzzle_league.sources.storage import new_run_dir, shared_dir
+
+    shared = shared_dir(spark)
+    assert shared == spark.sparkContext.getCheckpointDir().rstrip("/")
+    first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert first.startswith(shared + "/") and second.startswith(shared + "/") and first != second
