@@ -63,10 +63,10 @@ def puzzle_number(run: Column) -> Column:
 
 def score_value(raw: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Raw guesses as a number: '1'..'6' stay, 'X' or 'x' is the penalty, anything else NULL."""
-    digits = "".join(str(i) for i in range(1, rules.max_guesses + 1))
+    guesses = [str(i) for i in range(1, rules.max_guesses + 1)]
     return (
         F.when(F.upper(raw) == "X", F.lit(rules.penalty).cast("bigint"))
-        .when(raw.rlike(f"^[{digits}]$"), raw.cast("bigint"))
+        .when(raw.isin(guesses), raw.cast("bigint"))
         .otherwise(F.lit(None).cast("bigint"))
     )
 

@@ -98,6 +98,13 @@ def merge_audit(stored: DataFrame, incoming: DataFrame, order: list[str] = INCOM
     )
 
 
+def correct_scores(stored: DataFrame, posted: DataFrame) -> DataFrame:
+    """The stored scores with every posted result applied in (source, line_no) order: the last
+    one replaces what is stored, be it a penalty, another score or NULL. Keys nobody posted
+    keep their stored row."""
+    return upsert_last_write(stored, posted, ["score"], F.struct("source", "line_no"))
+
+
 def upsert_standings(stored: DataFrame, new: DataFrame) -> DataFrame:
     """New standings rows replace stored rows with the same (league_id, player, week_start,
     week_end); every other stored row stays. Applying the same rows twice changes nothing."""

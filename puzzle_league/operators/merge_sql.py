@@ -28,6 +28,12 @@ MERGE_CTES = f"{DENSE_CTES},{merged_cte('penalized')}"
 
 MERGE_MISSING_SCORES_SQL = f"WITH {MERGE_CTES}\nSELECT * FROM merged"
 
+CORRECT_SCORES_SQL = f"""WITH {DENSE_CTES},
+writes AS (SELECT league_id, player, puzzle, last(score ORDER BY source, line_no) AS score FROM posted GROUP BY ALL)
+SELECT * FROM writes UNION ALL
+SELECT league_id, player, puzzle, score FROM scores s
+WHERE NOT EXISTS (SELECT 1 FROM writes w WHERE w.league_id = s.league_id AND w.player = s.player AND w.puzzle = s.puzzle)"""
+
 MERGE_AUDIT_SQL = f"""WITH {DENSE_CTES},
 seen AS (
   SELECT p.league_id, p.player, p.puzzle, s.puzzle IS NOT NULL AS stored, s.score AS stored_score,

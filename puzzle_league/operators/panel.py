@@ -53,18 +53,13 @@ def posted_results(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def league_bounds(posted: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = LEAGUE) -> DataFrame:
-    """Smallest and largest puzzle per league (or per `by` group). With `rules.max_span`
-    set, the job fails when a group spans more puzzles than that (a mistyped number)."""
-    bounds = posted.groupBy(*by).agg(F.min("puzzle").alias("_lo"), F.max("puzzle").alias("_hi"))
-    if rules.max_span is None:
-        return bounds
-    span = F.col("_hi") - F.col("_lo") + 1
-    guard = F.when(
-        span > rules.max_span,
-        F.raise_error(F.concat(F.lit("puzzle span too wide for league "), F.col("league_id").cast("string"))),
-    )
-    return bounds.select(*by, "_lo", F.coalesce(guard.cast("bigint"), F.col("_hi")).alias("_hi"))
+# Puzzles of a player's span are generated in blocks of so many, so no row holds a whole span.
+SPAN_BLOCK = 4096
+
+
+def league_bounds(posted: DataFrame, by: tuple[str, ...] = LEAGUE) -> DataFrame:
+    """Smallest and largest puzzle per league (or per `by` group)."""
+    return posted.groupBy(*by).agg(F.min("puzzle").alias("_lo"), F.max("puzzle").alias("_hi"))
 
 
 def _unposted_cells(posted: DataFrame, bounds: DataFrame, by: tuple[str, ...]) -> DataFrame:
@@ -74,7 +69,9 @@ def _unposted_cells(posted: DataFrame, bounds: DataFrame, by: tuple[str, ...]) -
     cells = (
         players.join(bounds, list(by))
         .repartition(width, *by, "player")
-        .select(*by, "player", F.explode(F.sequence("_lo", "_hi")).alias("puzzle"), "_hi")
+        .select(*by, "player", "_lo", "_hi", F.explode(F.sequence(F.floor(F.col("_lo") / SPAN_BLOCK), F.floor(F.col("_hi") / SPAN_BLOCK))).alias("_block"))
+        .select(*by, "player", F.explode(F.sequence(
+            F.greatest("_lo", F.col("_block") * SPAN_BLOCK), F.least("_hi", (F.col("_block") + 1) * SPAN_BLOCK - 1))).alias("puzzle"), "_hi")
     )
     keys = posted.select(*by, "player", "puzzle").distinct()
     return cells.join(keys, [*by, "player", "puzzle"], "left_anti")
@@ -97,7 +94,7 @@ def densify_scores(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     its largest result: one row per posted result (reposts included, with their source and
     line_no), or one row with NULL score, source and line_no for a cell nobody posted."""
     posted = posted_results(results, rules)
-    return _with_unposted(posted, league_bounds(posted, rules), F.lit(None))
+    return _with_unposted(posted, league_bounds(posted), F.lit(None))
 
 
 def penalize_missed(dense: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -116,7 +113,7 @@ def clean_export_results(results: DataFrame, rules: Rules = DEFAULT_RULES, by: t
     cleaned on its own players and puzzle span."""
     posted = posted_results(results, rules)
     fill = F.when(F.col("puzzle") < F.col("_hi"), F.lit(rules.penalty))
-    return _with_unposted(posted, league_bounds(posted, rules, by), fill, by)
+    return _with_unposted(posted, league_bounds(posted, by), fill, by)
 
 
 def grid_spans(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -30,11 +30,16 @@ def score_conflicts(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def weekly_activity(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per league week of the exports: players who posted, posted results (reposts
-    included), distinct player-puzzle keys, and failed puzzles among them."""
+    included), distinct player-puzzle keys, and keys with a failure among them.
+
+    Exports of one league overlap, so a message may stand in several files. Of equal results,
+    as many count as posts as the file with the most of them holds."""
     posted = posted_results(results, rules).withColumn("week_start", week_start(F.col("puzzle"), rules))
-    return posted.groupBy("league_id", "week_start", week_end(F.col("week_start"), rules).alias("week_end")).agg(
+    result = ["league_id", "week_start", "player", "puzzle", "score"]
+    posts = posted.groupBy(*result, "source").count().groupBy(*result).agg(F.max("count").alias("posts"))
+    return posts.groupBy("league_id", "week_start", week_end(F.col("week_start"), rules).alias("week_end")).agg(
         F.countDistinct("player").alias("players"),
-        F.count(F.lit(1)).alias("posts"),
+        F.sum("posts").alias("posts"),
         F.countDistinct("player", "puzzle").alias("keys"),
         F.count_if(F.col("score") == rules.penalty).alias("failures"),
     )

@@ -12,10 +12,13 @@ FROM posted GROUP BY league_id, player, puzzle HAVING count(DISTINCT score) > 1"
 
 WEEKLY_ACTIVITY_SQL = f"""WITH {DENSE_CTES}
 SELECT league_id, {week_start('puzzle')} AS week_start, {week_start('puzzle')} + 6 AS week_end,
-  CAST(count(DISTINCT player) AS BIGINT) AS players, CAST(count(*) AS BIGINT) AS posts,
+  CAST(count(DISTINCT player) AS BIGINT) AS players, CAST(sum(posts) AS BIGINT) AS posts,
   CAST(count(DISTINCT (player, puzzle)) AS BIGINT) AS keys,
   CAST(count(*) FILTER (WHERE score = 7) AS BIGINT) AS failures
-FROM posted GROUP BY ALL"""
+FROM (
+  SELECT league_id, player, puzzle, score, max(n) AS posts
+  FROM (SELECT league_id, player, puzzle, score, source, count(*) AS n FROM posted GROUP BY ALL) GROUP BY ALL
+) GROUP BY ALL"""
 
 PLAYER_STREAKS_SQL = """WITH solved AS (
   SELECT league_id, player, puzzle,

@@ -16,8 +16,8 @@ WEEKLY_HEADER = "Player     Week     Score   Rank"
 OVERALL_HEADER = "Player  AT Score  AT Rank"
 NO_SCORES = "No scores yet."
 # Title of the medal board, then the medals of positions 1, 2 and 3.
-BOARD_TITLE = "\U0001f3c6 Wordle Leaderboard"
-MEDALS = ["\U0001f947", "\U0001f948", "\U0001f949"]
+BOARD_TITLE = "🏆 Wordle Leaderboard"
+MEDALS = ["🥇", "🥈", "🥉"]
 TITLE_WORD = "Wordle week"
 
 

@@ -257,6 +257,16 @@ def merge_missing_scores(spark: SparkSession, tables_dir: str, rules: Rules = DE
     return merge.merge_missing_scores(_t(spark, tables_dir, "scores"), incoming)
 
 
+def correct_scores(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The stored scores corrected from the exports, the last posted result winning, written
+    as a new table."""
+    posted = panel.posted_results(_export_results(spark, tables_dir, rules), rules)
+    corrected = merge.correct_scores(_t(spark, tables_dir, "scores"), posted)
+    return write_table(corrected, f"{out_dir or new_run_dir(spark, 'correct_scores')}/scores")
+
+
 def merge_audit(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per league, the export rows the merge inserts, updates or finds filled."""
     incoming = materialize(panel.clean_export_results(_grid_input(spark, tables_dir, rules), rules))

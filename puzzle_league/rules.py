@@ -15,9 +15,6 @@ class Rules:
     week_base    a puzzle number that falls on a Sunday; puzzle 1860 is a Thursday,
                  so 1856 is the Sunday before it and every week starts on 1 mod 7
     week_length  days per week
-    max_span     when set, the largest puzzle span one league's grid may cover: a
-                 mistyped puzzle number beyond it stops the job instead of penalising
-                 everyone; unset, every grid is built whole (check with grid_spans first)
     sender_chunk export lines per chunk when carrying senders down a file
     """
 
@@ -26,7 +23,6 @@ class Rules:
     penalty: int = 7
     week_base: int = 1856
     week_length: int = 7
-    max_span: int | None = None
     sender_chunk: int = 16384
 
 

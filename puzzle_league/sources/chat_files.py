@@ -68,7 +68,7 @@ def read_chat_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
     )
     numbered = in_block.join(blocks, ["_fid", "_file", "_block"])
     line_no = (F.col("_offset") + F.col("_pos")).cast("bigint")
-    decoded = F.url_decode(F.col("_file"))
+    decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself in a path
     marker = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
     source = F.substring(decoded, F.instr(decoded, marker + "/") + len(marker) + 1, 1 << 30)
     return numbered.select(

@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 PACKAGE_FOLDER = "puzzle_league"
 
@@ -53,25 +52,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, base: str, prefix: str) -> list[int]:
-    """Numbers of the complete versions `<base>/<prefix><n>` (those with a _SUCCESS marker)."""
+def committed_versions(spark: SparkSession, base: str, prefix: str, after: int = -1) -> list[int]:
+    """Numbers above `after` of the complete versions `<base>/<prefix><n>` (those with a _SUCCESS marker)."""
     fs, jpath = _fs(spark, base)
     if not fs.exists(jpath):
         return []
     found = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if status.isDirectory() and name.startswith(prefix) and int(name[len(prefix):]) > after:
             success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(success):
                 found.append(int(name[len(prefix):]))

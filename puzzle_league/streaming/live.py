@@ -12,14 +12,15 @@ that batch is its first one. Update mode hands those rows to a foreachBatch sink
     to `rejects/batch_id=<n>`;
   * optionally writes the live score table's change of this micro-batch: the last
     result per (league_id, player, puzzle), as posted and stamped with its UTC day, to
-    `live/delta/batch_id=<n>`; every `compact_every` micro-batches the whole table is
+    `live/delta/batch_id=<n>`; after every `compact_every` such changes the whole table is
     also written as `live/snapshot=<n>`;
   * optionally writes the medal reports of the leagues that changed to
     `reports/batch_id=<n>`.
 
 The live table is the latest complete snapshot (or the initial table) with the later
 deltas applied, the last write by (received_at, seq) winning, so a micro-batch writes
-in proportion to its own results and the reports read only the leagues it changed.
+in proportion to its own results. Snapshots keep (received_at, seq) of every row, so the
+table is the same whenever they are written. The reports aggregate only the changed leagues.
 Every write of micro-batch n goes to a folder named by n and is overwritten on retry, so
 a retried or resumed batch gives the same files. The deduplication state grows with the
 distinct messages, as the bot's set of processed messages does.
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from puzzle_league.operators.extract import filter_messages, parse_message_rejects, parse_message_results
-from puzzle_league.operators.live import MESSAGE_KEY, average_leaderboard, upsert_scores, utc_date
+from puzzle_league.operators.live import MESSAGE_KEY, average_leaderboard, utc_date
 from puzzle_league.operators.reports import medal_report
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.schemas import LIVE_SCORES, MESSAGES
@@ -55,7 +56,7 @@ class LiveJob:
     checkpoint  checkpoint folder of the query (offsets, commits, deduplication state)
     live_table  initial live score table (parquet), or None to keep no table
     leagues     league list (parquet) for the medal reports, or None for no reports
-    compact_every  micro-batches between full snapshots of the live table
+    compact_every  changes between full snapshots of the live table
     """
 
     source: str
@@ -100,25 +101,40 @@ def new_first_deliveries(aggregated_batch: DataFrame) -> DataFrame:
 DELTA_SCHEMA = "league_id bigint, player string, puzzle bigint, score string, saved_on date, received_at timestamp_ntz, seq bigint"
 
 
-def live_table(
-    spark: SparkSession, job: LiveJob, upto: int | None = None, snapshot_below: int | None = None
-) -> DataFrame:
-    """The live score table after micro-batch `upto` (after all of them when None): the
-    latest complete snapshot at or below it (below `snapshot_below` when given), or the
-    initial table, with the later deltas applied by `upsert_scores`."""
-    snapshots = [
-        v
-        for v in committed_versions(spark, f"{job.out_dir}/live", "snapshot=")
-        if (upto is None or v <= upto) and (snapshot_below is None or v < snapshot_below)
-    ]
-    base_id = snapshots[-1] if snapshots else -1
-    base_path = f"{job.out_dir}/live/snapshot={base_id}" if snapshots else job.live_table
-    base = spark.read.schema(LIVE_SCORES).parquet(base_path)
-    deltas = [v for v in committed_versions(spark, f"{job.out_dir}/live/delta", "batch_id=") if v > base_id and (upto is None or v <= upto)]
-    if not deltas:
-        return base
-    changes = spark.read.schema(DELTA_SCHEMA).parquet(*[f"{job.out_dir}/live/delta/batch_id={v}" for v in deltas])
-    return upsert_scores(base, changes.withColumnRenamed("score", "score_raw"))
+def _snapshot(spark: SparkSession, job: LiveJob, below: int | None) -> int:
+    """The latest complete snapshot (below `below` when given), or -1."""
+    found = committed_versions(spark, f"{job.out_dir}/live", "snapshot=")
+    return max((v for v in found if below is None or v < below), default=-1)
+
+
+def _changes(spark: SparkSession, job: LiveJob, after: int, upto: int | None) -> list[int]:
+    found = committed_versions(spark, f"{job.out_dir}/live/delta", "batch_id=", after)
+    return [v for v in found if upto is None or v <= upto]
+
+
+def live_state(spark: SparkSession, job: LiveJob, upto: int | None = None, leagues: DataFrame | None = None) -> DataFrame:
+    """The live score table after micro-batch `upto` (after all of them when None), with the
+    received_at and seq of each row's last write (NULL for rows of the initial table): the
+    latest snapshot before `upto`, or the initial table, with the later changes applied.
+    With `leagues`, only their rows."""
+    base = _snapshot(spark, job, upto)
+    changes = [f"{job.out_dir}/live/delta/batch_id={v}" for v in _changes(spark, job, base, upto)]
+    if base >= 0:
+        rows = spark.read.schema(DELTA_SCHEMA).parquet(f"{job.out_dir}/live/snapshot={base}", *changes)
+    else:
+        rows = spark.read.schema(LIVE_SCORES).parquet(job.live_table).selectExpr(
+            "*", "cast(null as timestamp_ntz) as received_at", "cast(null as bigint) as seq")
+        if changes:
+            rows = rows.unionByName(spark.read.schema(DELTA_SCHEMA).parquet(*changes))
+    if leagues is not None:
+        rows = rows.join(leagues, "league_id", "left_semi")
+    last = F.max_by(F.struct("score", "saved_on", "received_at", "seq"), F.struct("received_at", "seq"))
+    return rows.groupBy("league_id", "player", "puzzle").agg(last.alias("_last")).select("league_id", "player", "puzzle", "_last.*")
+
+
+def live_table(spark: SparkSession, job: LiveJob, upto: int | None = None, leagues: DataFrame | None = None) -> DataFrame:
+    """`live_state` with the columns of the stored live score table."""
+    return live_state(spark, job, upto, leagues).drop("received_at", "seq")
 
 
 def latest_live_table(spark: SparkSession, job: LiveJob) -> DataFrame:
@@ -150,16 +166,13 @@ def _batch_writer(job: LiveJob, rules: Rules):
                 .select("league_id", "player", "puzzle", "_last.*")
             )
             delta.write.mode("overwrite").parquet(f"{job.out_dir}/live/delta/batch_id={batch_id}")
-            if (batch_id + 1) % job.compact_every == 0:
-                # Built from older snapshots only: a retried batch never reads the
-                # snapshot it is rewriting.
-                live_table(spark, job, upto=batch_id, snapshot_below=batch_id).write.mode("overwrite").parquet(
-                    f"{job.out_dir}/live/snapshot={batch_id}"
-                )
+            # Built from older snapshots only: a retried batch never reads the snapshot it is rewriting.
+            if len(_changes(spark, job, _snapshot(spark, job, batch_id), batch_id)) >= job.compact_every:
+                live_state(spark, job, batch_id).write.mode("overwrite").parquet(f"{job.out_dir}/live/snapshot={batch_id}")
             if job.leagues is None:
                 return
             changed = saved.select("league_id").distinct()
-            live = live_table(spark, job, upto=batch_id).join(changed, "league_id", "left_semi")
+            live = live_table(spark, job, batch_id, changed)
             leagues = spark.read.parquet(job.leagues).join(changed, "league_id", "left_semi")
             reports = medal_report(leagues, average_leaderboard(live, rules))
             reports.write.mode("overwrite").parquet(f"{job.out_dir}/reports/batch_id={batch_id}")

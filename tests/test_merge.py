@@ -106,3 +106,13 @@ def test_first_deliveries(spark):
     )
     got = rows_of(live.dedup_messages(msgs).select("seq", "header"), ["seq"])
     assert got == [(1, None), (3, "[9:00, 1/1/2026] Al: ")]
+
+
+def test_the_last_post_corrects_the_stored_score(spark):
+    stored = spark.createDataFrame([(1, "Ann", 5, 7), (1, "Ann", 6, None), (1, "Ben", 5, 2), (1, "Ben", 6, None)], SCORES)
+    posts = [(1, "Ann", 5, 4, "a", 1), (1, "Ann", 5, 3, "b", 1), (1, "Ann", 6, 6, "a", 2), (1, "Cy", 5, 1, "a", 3)]
+    posted = spark.createDataFrame(posts, "league_id bigint, player string, puzzle bigint, score bigint, source string, line_no bigint")
+    once = merge.correct_scores(stored, posted)
+    assert rows_of(once, ["player", "puzzle"]) == [
+        (1, "Ann", 5, 3), (1, "Ann", 6, 6), (1, "Ben", 5, 2), (1, "Ben", 6, None), (1, "Cy", 5, 1)]
+    assert rows_of(merge.correct_scores(once, posted), ["player", "puzzle"]) == rows_of(once, ["player", "puzzle"])

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import pytest
 from puzzle_league.operators import panel
-from puzzle_league.rules import Rules
 from puzzle_league.schemas import LIVE_SCORES, SCORES
 
 from .conftest import rows_of
@@ -25,23 +24,17 @@ def _clean(spark, rows):
     return rows_of(df.select("player", "puzzle", "score"), ["puzzle", "player"])
 
 
-def test_x_becomes_seven(spark):
-    assert _clean(spark, [("Alice", 1, "X"), ("Bob", 1, "3"), ("Charlie", 1, "X")]) == [
-        ("Alice", 1, 7),
-        ("Bob", 1, 3),
-        ("Charlie", 1, 7),
+def test_failures_gaps_and_the_open_day(spark):
+    # Ina skips two days, Omar fails one and has not played the latest.
+    posts = [("Ina", 40, "4"), ("Omar", 40, "x"), ("Omar", 41, "1"), ("Ina", 43, "6"), ("Omar", 42, "X")]
+    assert _clean(spark, posts) == [
+        ("Ina", 40, 4), ("Omar", 40, 7),
+        ("Ina", 41, 7), ("Omar", 41, 1),
+        ("Ina", 42, 7), ("Omar", 42, 7),
+        ("Ina", 43, 6), ("Omar", 43, None),
     ]
 
 
-def test_interior_gap_is_penalised(spark):
-    assert _clean(spark, [("Alice", 1, "2"), ("Alice", 3, "2")]) == [("Alice", 1, 2), ("Alice", 2, 7), ("Alice", 3, 2)]
-
-
-def test_latest_puzzle_stays_open(spark):
-    got = _clean(spark, [("Alice", 1, "2"), ("Bob", 1, "3"), ("Bob", 2, "X"), ("Alice", 3, "2")])
-    assert got == [("Alice", 1, 2), ("Bob", 1, 3), ("Alice", 2, 7), ("Bob", 2, 7), ("Alice", 3, 2), ("Bob", 3, None)]
-
-
 def test_fused_clean_equals_densify_then_penalize(spark):
     res = _results(spark, [("Ann", 5, "3"), ("Ann", 5, "4"), (None, 7, "x"), ("Ben", 9, "1")])
     a = rows_of(panel.penalize_missed(panel.densify_scores(res)), ["puzzle", "player", "line_no"])
@@ -73,10 +66,10 @@ def test_grid_spans_and_missed_days(spark):
     assert missed == [(1, "Ann", 1, 0), (1, "Ben", 2, 0)]
 
 
-def test_span_guard_stops_a_mistyped_puzzle(spark):
-    res = _results(spark, [("Ann", 1, "3"), ("Ann", 90000, "2")])
-    with pytest.raises(Exception, match="puzzle span too wide"):
-        panel.clean_export_results(res, Rules(max_span=1000)).count()
+def test_a_span_of_several_blocks_is_built_whole(spark):
+    last = 3 * panel.SPAN_BLOCK + 5
+    grid = panel.densify_scores(_results(spark, [("Ann", 7, "3"), ("Ann", last, "2")]))
+    assert grid.selectExpr("count(*)", "count(distinct puzzle)", "min(puzzle)", "max(puzzle)").first()[:] == (last - 6, last - 6, 7, last)
 
 
 def test_weeks(spark):

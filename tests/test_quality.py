@@ -30,4 +30,4 @@ def test_conflicts_and_activity(spark):
     ]
     res = spark.createDataFrame(posts, RESULTS)
     assert rows_of(quality.score_conflicts(res)) == [(1, "Ann", 1863, 3, 2, 5, 5)]
-    assert rows_of(quality.weekly_activity(res), ["week_start"]) == [(1, 1863, 1869, 2, 5, 2, 2), (1, 1870, 1876, 1, 1, 1, 0)]
+    assert rows_of(quality.weekly_activity(res), ["week_start"]) == [(1, 1863, 1869, 2, 4, 2, 1), (1, 1870, 1876, 1, 1, 1, 0)]

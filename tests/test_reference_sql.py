@@ -13,6 +13,7 @@ from puzzle_league.schemas import TABLES
 from .conftest import bag
 
 CASES = {
+    "correct_scores": (jobs.correct_scores, merge_sql.CORRECT_SCORES_SQL),
     "attribute_senders": (jobs.attribute_senders, extract_sql.ATTRIBUTE_SENDERS_SQL),
     "extract_export_results": (jobs.extract_export_results, extract_sql.EXTRACT_EXPORT_RESULTS_SQL),
     "extraction_rejects": (jobs.extraction_rejects, extract_sql.EXTRACTION_REJECTS_SQL),

@@ -73,3 +73,23 @@ def test_live_stream_equals_batch(spark):
     emitted = spark.read.parquet(f"{job.out_dir}/reports")
     assert emitted.select("league_id").distinct().count() == 2
     assert spark.read.parquet(f"{job.out_dir}/live/snapshot=1").count() > 0
+
+
+def test_table_does_not_depend_on_snapshots(spark):
+    """Made-up results that arrive with equal and with late received_at, chatter in between."""
+    say = "[9:00, 10/01/2026] Ann: "
+    polls = [
+        [(9, 1, T0, say, "Wordle 1,690 5/6")],
+        [(10, 1, T0, say, "nothing new")],
+        [(4, 1, T0, say + " ", "Wordle 1,690 2/6")],
+        [(11, 1, T0 - dt.timedelta(hours=1), say, "Wordle 1,690 6/6"), (12, 1, T0, say, "Wordle 1,691 3/6")],
+    ]
+    for every in (1, 2, 100):
+        folder = tempfile.mkdtemp(prefix="live-")
+        spark.createDataFrame([(1, "Ann", 1690, "1", dt.date(2026, 1, 9))], LIVE_SCORES).write.parquet(f"{folder}/live_scores")
+        job = LiveJob(f"{folder}/in", f"{folder}/out", f"{folder}/ckpt", f"{folder}/live_scores", compact_every=every)
+        for poll in polls:
+            spark.createDataFrame(poll, MESSAGES).coalesce(1).write.mode("append").parquet(job.source)
+            start_live_job(spark, job, trigger={"availableNow": True}).awaitTermination()
+        got = rows_of(latest_live_table(spark, job).select("player", "puzzle", "score"), ["puzzle"])
+        assert got == [("Ann", 1690, "5"), ("Ann", 1691, "3")]
