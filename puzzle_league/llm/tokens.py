@@ -13,8 +13,10 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from puzzle_league.llm.lexicon import Lexicon, build_lexicon
+from puzzle_league.sources.storage import materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 32_768
@@ -33,6 +36,10 @@ WORD_END = "</w>"
 
 # The vocabulary's own split pattern.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# The same for texts in Latin letters up to U+024F, which need no composing either.
+_LATIN = re.compile(r"[\t-\r\x20-\x7E\u00A0-\u024F]*")
+_LETTERS, _NUMBERS = r"A-Za-z\u00AA\u00B5\u00BA\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", r"0-9\u00B2\u00B3\u00B9\u00BC-\u00BE"
+_LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+")
 # Characters outside these ranges may be classed differently by different Unicode versions.
 _SETTLED = re.compile(r"[\u0000-\u0557\u0590-\u088E\u0E00-\u208E\u20A0-\uA7CD\uAC00-\uD7FF\uF900-\uFFFD]*")
 
@@ -57,9 +64,8 @@ class Vocabulary:
         letters = _byte_letters()
         self.inner = [ids[letters[b]] for b in range(256)]
         self.final = [ids[letters[b] + WORD_END] for b in range(256)]
-        self.merges = {}
-        for rank, (left, right) in enumerate(content["model"]["merges"]):
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+        self.merges = [(ids[left], ids[right], ids[left + right]) for left, right in content["model"]["merges"]]
+        self.ranks = {merge[:2]: rank for rank, merge in enumerate(self.merges)}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._library = None
 
@@ -72,26 +78,25 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """The word's token ids: adjacent parts are joined, the best-ranked pair first."""
         parts = [self.inner[b] for b in word[:-1]] + [self.final[word[-1]]]
+        none = len(self.merges)
         while len(parts) > 1:
-            best = min((self.merges[pair] + pair for pair in zip(parts, parts[1:], strict=False) if pair in self.merges),
-                       default=None)
-            if best is None:
+            rank = min(map(self.ranks.get, zip(parts, parts[1:], strict=False), repeat(none)))
+            if rank == none:
                 break
-            _, joined, left, right = best
-            out, i = [], 0
-            while i < len(parts):
-                if parts[i] == left and i + 1 < len(parts) and parts[i + 1] == right:
-                    out.append(joined)
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
+            left, right, joined = self.merges[rank]
+            at = 0
+            while left in parts[at:-1]:
+                at = parts.index(left, at)
+                if parts[at + 1] == right:
+                    parts[at:at + 2] = [joined]
+                at += 1
         return parts
 
     def words(self, text: str) -> list[str]:
         """The words of a text without special tokens. Texts with characters that are new to
         Unicode are split by the tokenizer library, whose tables the vocabulary goes by."""
+        if _LATIN.fullmatch(text):
+            return _LATIN_WORDS.findall(text.lower())
         if _SETTLED.fullmatch(text):
             return _WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
         if self._library is None:
@@ -143,10 +148,20 @@ def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, n: int = LEXICON_WORDS) -> list[str]:
-    """The n most frequent words of all texts, ties in alphabetical order."""
+    """The most frequent words of all texts, n at most: all words above the lowest frequency
+    level that fits. Levels are eighths of a power of two, so only some hundred rows and the
+    chosen words reach the driver."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     counted = docs.select("text").mapInArrow(lambda b: _count(b, shared.value), "word string, n bigint")
-    return [r["word"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).collect()]
+    counted = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").select(
+        "word", F.floor(8 * F.log2("n")).alias("level")))
+    lowest, total = None, 0
+    for level, words in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        total += words
+        if total > n:
+            break
+        lowest = level
+    return [] if lowest is None else [r["word"] for r in counted.where(F.col("level") >= lowest).collect()]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, data: bytes) -> Iterator[pa.RecordBatch]:
@@ -155,7 +170,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, data: byt
     def packed(word: str) -> bytes:
         key = word.encode()
         ids = lexicon.get(key) or vocabulary.merge(key)
-        known[word] = out = np.array(ids, dtype="<i4").tobytes()
+        known[word] = out = array("i", ids).tobytes()
         return out
 
     for batch in batches:
