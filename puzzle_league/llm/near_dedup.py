@@ -4,13 +4,13 @@
    the sample, and an odd sketch: a bitmap in which every sampled value flips one bit. The
    share of differing bits of two sketches estimates the similarity of their sets closely
    where it is high. Texts with equal sets form one class; one of each goes on.
-2. Classes that share a band key are candidates. Within a key, each is first compared with
-   the smallest only; the links found this way join most of a large group at once. Then
+2. Classes that share a band key are candidates. Each is first compared with the smallest
+   class of a few of its keys; the links found this way join most of a large group. Then
    only classes of still different components are compared, those outside the key's
    largest component with all others. So no group is expanded into all its pairs, and every
    candidate pair is either compared or already known to be connected.
-3. A candidate pair whose sketches differ far too much is dropped. The rest are confirmed on
-   the full shingle sets of both texts.
+3. A candidate pair is dropped when its sketches, or like bitmaps of the whole sets, differ
+   too much for the wanted similarity. The rest are confirmed on both full shingle sets.
 
 With 32 bands of 6 values, a pair at similarity 0.85 shares no key once in four million.
 """
@@ -32,8 +32,11 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS, BAND_VALUES = 32, 6
 SKETCH_LONGS = 8
-# Two sketches of sets at similarity 0.85 differ in some 52 of 512 bits, give or take 12.
-SKETCH_BITS_APART = 130
+# Two sketches of sets at similarity 0.85 differ in 52 of 512 bits, with a standard deviation of 8.
+SKETCH_BITS_APART = 92
+# So many keys' smallest classes are compared with each class first. This orders the work only:
+# whatever stays unconnected is compared in full afterwards.
+FIRST_HEADS = 4
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, BANDS * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,20 +87,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             each = np.arange(len(full))
             for sample in samples:  # 512 bits: three bits name the long, six the bit in it
                 sketches[each, sample >> np.uint64(6)] ^= np.uint64(1) << (sample & np.uint64(63))
+            whole = np.zeros((len(full), SKETCH_LONGS), dtype=np.uint64)
+            if len(full):
+                spots = mix(hashes) >> np.uint64(55)
+                bits = np.uint64(1) << (spots & np.uint64(63))
+                for i in range(SKETCH_LONGS):
+                    whole[:, i] = np.bitwise_xor.reduceat(np.where(spots >> np.uint64(6) == i, bits, np.uint64(0)), starts)
             at = np.zeros(len(texts) + 1, dtype=np.int32)
             at[1:] = np.cumsum(sizes > 0)
             longs = lambda values, width, at=at: pa.ListArray.from_arrays(
                 pa.array(at * width, pa.int32()), pa.array(np.ascontiguousarray(values).view(np.int64).ravel(), pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints[0]), pa.array(prints[1]),
-                 longs(bands.T, BANDS), longs(sketches, SKETCH_LONGS)],
-                names=["doc_id", "n_shingles", "print1", "print2", "bands", "sketch"])
+                 longs(bands.T, BANDS), longs(sketches, SKETCH_LONGS), longs(whole, SKETCH_LONGS)],
+                names=["doc_id", "n_shingles", "print1", "print2", "bands", "sketch", "whole"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The (a, b) whose texts are similar enough."""
     for batch in batches:
-        at = 0
         for left in text_slices(batch, "text_a"):
             rows = left.rows
             sets_a, bounds_a = shingle_sets(left)
@@ -114,9 +122,22 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             yield rows.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _alike() -> F.Column:
-    apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    return apart <= SKETCH_BITS_APART
+def _near_sketches(percent: int) -> F.Column:
+    """Whether sketch_a and sketch_b may belong to sets of the wanted similarity. Sets of n and
+    m shingles then differ in at most (n + m)(1 - s) / (1 + s) of them, and so do the bits of
+    the whole sets' parity bitmaps. That bound is sharp for short texts; for long ones, whose
+    bitmaps are full, the bitmaps of the fixed number of samples decide."""
+    a, b = F.col("sketch_a"), F.col("sketch_b")
+    apart = lambda name: sum((F.bit_count(a[name][i].bitwiseXOR(b[name][i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    most = (a.n_shingles + b.n_shingles) * (100 - percent)
+    return (apart("whole") * (100 + percent) <= most) & (apart("sketch") <= SKETCH_BITS_APART)
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose odd sketches are close."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.where(_near_sketches(percent)).select("a", "b")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -138,36 +159,37 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     """
     signed = materialize(docs.select("doc_id", "text").mapInArrow(
         _signatures, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, print1 bigint, "
-        "print2 bigint, bands array<bigint>, sketch array<bigint>"))
+        "print2 bigint, bands array<bigint>, sketch array<bigint>, whole array<bigint>"))
     same = ["n_shingles", "print1", "print2"]
     linked = signed.where("n_shingles > 0 and doc_id is not null")
     classes = linked.groupBy(*same).agg(F.min("doc_id").alias("class_id"))
 
-    heads = linked.join(classes, same).where("doc_id = class_id").dropDuplicates(["doc_id"])
-    members = heads.select("doc_id", "sketch", F.explode("bands").alias("band"))
-    stars = members.groupBy("band").agg(F.min_by(F.struct("doc_id", "sketch"), "doc_id").alias("head"), F.count("*").alias("n"))
-    shared = materialize(members.join(stars.where("n > 1"), "band").select("band", "doc_id", "sketch", "head"))
+    heads = materialize(linked.join(classes, same).where("doc_id = class_id")
+                        .select("doc_id", "n_shingles", "bands", "sketch", "whole").dropDuplicates(["doc_id"]))
+    sketches = heads.select("doc_id", F.struct("n_shingles", "sketch", "whole").alias("sketch"))
+    members = heads.select("doc_id", F.explode("bands").alias("band"))
+    stars = members.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
+    shared = materialize(members.join(stars.select("band", "head"), "band"))
 
     texts = materialize(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]))
-    pairs = (shared.where("doc_id != head.doc_id")
-             .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"), F.col("sketch").alias("sketch_a"),
-                     F.col("head.sketch").alias("sketch_b"))
-             .where(_alike()).select("a", "b").distinct())
-    links = _links(pairs, texts, percent)
+    pairs = (shared.where("doc_id != head").groupBy("doc_id").agg(F.array_sort(F.collect_set("head")).alias("heads"))
+             .select(F.col("doc_id").alias("a"), F.explode(F.slice("heads", 1, FIRST_HEADS)).alias("b")))
+    links = _links(_alike(pairs, sketches, percent), texts, percent)
 
     found = connected_components(links)
     placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    split = materialize(placed.join(main.where("parts > 1"), "band"))
-    minor = split.where("component != main").select(
-        "band", F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("component").alias("component_a"))
-    others = split.select("band", F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"),
-                          F.col("component").alias("component_b"), (F.col("component") == F.col("main")).alias("in_main"))
-    crossing = (minor.join(others, "band").where("component_a != component_b and (in_main or a < b)")
-                .where(_alike()).select("a", "b").distinct())
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+    split = materialize(placed.join(main.where("parts > 1").select("band", "main.component"
+                                                                  ).withColumnRenamed("component", "main"), "band")
+                        .join(sketches, "doc_id"))
+    side = lambda x: split.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "sketch", "component")],
+                                  (F.col("component") == F.col("main")).alias(f"main_{x}"))
+    crossing = (side("a").where("not main_a").join(side("b"), "band")
+                .where("component_a != component_b and (main_b or doc_id_a < doc_id_b)").where(_near_sketches(percent))
+                .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     links = links.union(_links(crossing, texts, percent))
 
     component = connected_components(links).select(F.col("id").alias("class_id"), "component")
@@ -181,3 +203,11 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """`docs` with one document of each group of near duplicates, the one with the smallest
+    doc_id; all columns stay. Rows that repeat a doc_id stay or go together, and rows without
+    one stay."""
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
