@@ -23,6 +23,7 @@ from puzzle_league.functions.text import (
     ustrip,
 )
 from puzzle_league.rules import DEFAULT_RULES, Rules
+from puzzle_league.sources.storage import new_run_dir, write_table
 
 MISSING_PLAYER = "None"
 
@@ -49,10 +50,12 @@ def _fill_senders(rows: DataFrame, rules: Rules) -> DataFrame:
     sender of the last header at or above each row within its source, NULL before the
     first header.
 
-    The in-chunk window sorts at most `rules.sender_chunk` lines per group. The per-chunk
-    summary is aggregated map-side (one row per chunk and task), and only that small table
-    moves again, to carry each chunk's last header into the later chunks of its file."""
-    keyed = _file_key(rows, rules)
+    The rows are written to the shared folder first: both steps below read them, and the
+    chat text is scanned only once. The in-chunk window sorts at most `rules.sender_chunk`
+    lines per group. The per-chunk summary is aggregated map-side (one row per chunk and
+    task), and only that small table moves again, to carry each chunk's last header into
+    the later chunks of its file."""
+    keyed = _file_key(write_table(rows, new_run_dir(rows.sparkSession, "marked-lines")), rules)
     in_chunk = Window.partitionBy("_fid", "source", "_chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from puzzle_league.operators.extract import filter_messages, parse_message_rejects, parse_message_results
+from puzzle_league.operators.extract import filter_messages, parse_message_results
 from puzzle_league.operators.merge import upsert_last_write
 from puzzle_league.operators.panel import normalize_scores
+from puzzle_league.operators.positions import number_in_league
 from puzzle_league.rules import DEFAULT_RULES, Rules
 
 MESSAGE_KEY = ["league_id", "header", "text"]
@@ -41,11 +42,6 @@ def live_results(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return parse_message_results(dedup_messages(messages, rules), rules)
 
 
-def live_rejects(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """First deliveries whose result match holds an unreadable puzzle number."""
-    return parse_message_rejects(dedup_messages(messages, rules), rules)
-
-
 def upsert_scores(stored: DataFrame, results: DataFrame) -> DataFrame:
     """Apply live results to the live score table: per (league_id, player, puzzle) the last
     result by received_at, then seq, replaces the stored row, with score as posted and
@@ -67,5 +63,4 @@ def average_leaderboard(live_scores: DataFrame, rules: Rules = DEFAULT_RULES) ->
     averages = normalize_scores(live_scores, rules).groupBy("league_id", "player").agg(
         F.avg("score").alias("average")
     )
-    order = Window.partitionBy("league_id").orderBy(F.asc_nulls_last("average"), "player")
-    return averages.select("league_id", "player", "average", F.row_number().over(order).cast("bigint").alias("position"))
+    return number_in_league(averages, "average")

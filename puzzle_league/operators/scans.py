@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puzzle_league.operators.positions import number_in_league
+
 
 def puzzle_filter(lo: int | None = None, hi: int | None = None, n: int | None = None):
     """Both bounds, else the lower, else the upper, else the single puzzle, else nothing."""
@@ -22,17 +24,10 @@ def puzzle_filter(lo: int | None = None, hi: int | None = None, n: int | None =
 
 def scan_scores(scores: DataFrame, lo: int | None = None, hi: int | None = None, n: int | None = None) -> DataFrame:
     """Stored scores in the puzzle range with pos = position within the league by puzzle,
-    then player. Positions come from per-puzzle counts (a small table) plus the order
-    within one league-puzzle, so no league is sorted in one task."""
+    then player."""
     cond = puzzle_filter(lo, hi, n)
     rows = scores if cond is None else scores.where(cond)
-    counts = rows.groupBy("league_id", "puzzle").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("league_id").orderBy("puzzle").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("league_id", "puzzle", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("league_id", "puzzle").orderBy("player")
-    return rows.withColumn("_rn", F.row_number().over(within)).join(offsets, ["league_id", "puzzle"]).select(
-        "league_id", "player", "puzzle", "score", (F.col("_offset") + F.col("_rn")).cast("bigint").alias("pos")
-    )
+    return number_in_league(rows.select("league_id", "player", "puzzle", "score"), "puzzle", "pos")
 
 
 def scan_standings(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puzzle_league.operators.panel import assign_weeks
+from puzzle_league.operators.positions import number_in_league
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.schemas import STANDINGS_COLUMNS
 
@@ -113,8 +114,7 @@ def current_standings(standings: DataFrame, measure: str = "overall_score") -> D
     overall_rank), then player."""
     if measure not in ("overall_score", "overall_rank"):
         raise ValueError(f"measure must be overall_score or overall_rank, not {measure!r}")
-    order = Window.partitionBy("league_id").orderBy(measure, "player")
-    return latest_week_rows(standings).select(*STANDINGS_COLUMNS, F.row_number().over(order).cast("bigint").alias("position"))
+    return number_in_league(latest_week_rows(standings).select(*STANDINGS_COLUMNS), measure)
 
 
 def progress_series(standings: DataFrame) -> DataFrame:

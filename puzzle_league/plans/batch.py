@@ -74,11 +74,12 @@ def latest_week_reports(
     chat_lines: DataFrame, scores: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """End of the batch run: each league's latest-week weekly and all-time report texts
-    from the standings of the refreshed score table.
+    from the standings of the refreshed score table. Writes `results` and `scores` under
+    `out_dir`, without the audit and rejects of a full ingest.
     Columns: league_id, week_start, weekly_report, overall_report."""
-    ingest = ingest_export_scores(chat_lines, scores, out_dir, rules)
-    current = current_standings(standings_of(ingest.scores, rules))
-    return current_reports(current)
+    results = write_table(extract_export_results(chat_lines, rules), f"{out_dir}/results")
+    merged = write_table(merge_missing_scores(scores, clean_export_results(results, rules)), f"{out_dir}/scores")
+    return current_reports(current_standings(standings_of(merged, rules)))
 
 
 def sequential_export_merge(
@@ -87,18 +88,31 @@ def sequential_export_merge(
     """Replay export files one at a time, oldest (lowest source) first per league: each
     file's results are cleaned over that file alone (its own players, span and open last
     puzzle) and merged into the running table. Round r merges the r-th file of every
-    league together, so the number of merges is the most files any league has; each
-    round's table is written and read back before the next. Senders never cross files,
-    so the results of all files are extracted once and split by round."""
-    files = chat_lines.select("league_id", "source").distinct()
+    league together, so the number of merges is the most files any league has. Each round's
+    table is written in two parts: leagues that are done, and leagues with a further file,
+    which alone go into the next round. Senders never cross files, so the results of all
+    files are extracted once and split by round."""
     order = Window.partitionBy("league_id").orderBy("source")
-    files = write_table(files.withColumn("_round", F.row_number().over(order)), f"{out_dir}/files")
+    files = chat_lines.select("league_id", "source").distinct().select(
+        "*", F.row_number().over(order).alias("round"), F.lead("source").over(order).isNull().alias("done")
+    )
+    files = write_table(files, f"{out_dir}/files")
     results = write_table(
-        extract_export_results(chat_lines, rules).join(files, ["league_id", "source"]), f"{out_dir}/results"
+        extract_export_results(chat_lines, rules).join(files.drop("done"), ["league_id", "source"]),
+        f"{out_dir}/results",
+        partition_by=("round",),
     )
-    rounds = files.agg(F.max("_round")).first()[0] or 0
+    rounds = files.agg(F.max("round")).first()[0] or 0
     current = scores
     for r in range(1, rounds + 1):
-        incoming = clean_export_results(results.where(F.col("_round") == r).drop("_round"), rules, by=("league_id", "source"))
-        current = write_table(merge_missing_scores(current, incoming), f"{out_dir}/round={r}")
-    return current
+        of_round = F.col("round") == r
+        incoming = clean_export_results(results.where(of_round).drop("round"), rules, by=("league_id", "source"))
+        merged = merge_missing_scores(current, incoming).join(files.where(of_round).select("league_id", "done"), "league_id", "left")
+        table = write_table(
+            merged.withColumn("done", F.coalesce("done", F.lit(True))), f"{out_dir}/merged/round={r}", partition_by=("done",)
+        )
+        current = table.where("not done").drop("done")
+    if not rounds:
+        return scores
+    every_round = scores.sparkSession.read.schema(table.schema.add("round", "integer")).parquet(f"{out_dir}/merged")
+    return every_round.where("done").drop("done", "round")

@@ -292,7 +292,7 @@ def write_weekly_partitions(
     folder = f"{out_dir or new_run_dir(spark, 'weekly')}/standings_by_week"
     parts = ["league_id", "week_start"]
     write_partitions(_t(spark, tables_dir, "standings"), folder, parts, mode="errorifexists")
-    write_partitions(_standings(spark, tables_dir, rules), folder, parts)
+    write_partitions(_standings_table(spark, tables_dir, rules), folder, parts)
     return spark.read.schema(STANDINGS).parquet(folder).select(*STANDINGS_COLUMNS)
 
 

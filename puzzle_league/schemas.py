@@ -14,7 +14,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 
@@ -69,4 +68,3 @@ TABLES = {
 SCORE_KEY = ["league_id", "player", "puzzle"]
 STANDINGS_KEY = ["league_id", "player", "week_start", "week_end"]
 STANDINGS_COLUMNS = [f.name for f in STANDINGS.fields]
-TIMESTAMP_TYPES = (TimestampType, TimestampNTZType)

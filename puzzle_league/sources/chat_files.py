@@ -1,10 +1,9 @@
 """Chat export text files read as numbered lines.
 
 A text scan carries no line numbers, and a large export is split across many tasks.
-Each split is numbered locally in scan order, then shifted by the line count of the
-splits before it in the same file. Only one row per split travels to the offset
-window, so a huge file is never sorted in a single task. Sorts lead with a 64-bit hash
-of the file path, so they compare numbers rather than long path strings.
+A task reads a split's lines in a row, so a line's place in its split is the distance from
+the split's first scan position. The line count of the splits before it in the same file
+is added. Only one row per split is sorted, never the lines.
 
 The line reader drops a UTF-8 byte-order mark at the start of a file. Comparing a file's
 size with the bytes of its lines (each plus its '\\n') tells which files had one, and the
@@ -18,6 +17,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from puzzle_league.sources.storage import new_run_dir, write_table
+
 BOM = "\ufeff"
 BOM_BYTES = 3
 
@@ -36,7 +37,6 @@ def read_chat_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
         spark.read.options(recursiveFileLookup="true", pathGlobFilter=pattern, lineSep="\n")
         .text(root_path)
         .select(
-            F.xxhash64(F.col("_metadata.file_path")).alias("_fid"),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_size").alias("_size"),
             F.col("_metadata.file_block_start").alias("_block"),
@@ -44,30 +44,29 @@ def read_chat_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
             F.col("value").alias("line"),
         )
     )
-    # Position of each line within its split, in scan order (one split is one sort).
-    in_block = raw.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_fid", "_file", "_block").orderBy("_scan_pos"))
-    )
-    # Lines and bytes per split, then the count of lines in the earlier splits of the file.
-    blocks = raw.groupBy("_fid", "_file", "_block").agg(
+    # Written once, so that both steps below see the same splits and scan positions.
+    raw = write_table(raw, new_run_dir(spark, "scanned-lines"))
+    # First position, lines and bytes per split, then the lines in the earlier splits of the file.
+    blocks = raw.groupBy("_file", "_block").agg(
+        F.min("_scan_pos").alias("_first"),
         F.max("_size").alias("_size"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.octet_length("line") + 1).alias("_bytes"),
     )
-    per_file = Window.partitionBy("_fid", "_file").orderBy("_block")
-    whole_file = Window.partitionBy("_fid", "_file")
+    per_file = Window.partitionBy("_file").orderBy("_block")
+    whole_file = Window.partitionBy("_file")
     blocks = blocks.select(
-        "_fid",
         "_file",
         "_block",
+        "_first",
         F.coalesce(
             F.sum("_lines").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         # size - bytes is 3 or 2 (no final newline) when a byte-order mark was dropped.
         ((F.max("_size").over(whole_file) - F.sum("_bytes").over(whole_file)) >= BOM_BYTES - 1).alias("_bom"),
     )
-    numbered = in_block.join(blocks, ["_fid", "_file", "_block"])
-    line_no = (F.col("_offset") + F.col("_pos")).cast("bigint")
+    numbered = raw.join(blocks, ["_file", "_block"])
+    line_no = (F.col("_offset") + F.col("_scan_pos") - F.col("_first") + 1).cast("bigint")
     decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself in a path
     marker = root_path.split(":", 1)[-1] if root_path.startswith("file:") else root_path
     source = F.substring(decoded, F.instr(decoded, marker + "/") + len(marker) + 1, 1 << 30)

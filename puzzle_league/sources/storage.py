@@ -13,8 +13,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_FOLDER = "puzzle_league"
+FILE_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,9 +48,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `df` as parquet at `path` and return the table read back from it."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -82,12 +84,18 @@ def write_partitions(df: DataFrame, folder: str, partition_by: list[str], mode:
     """Write `df` into `folder` partitioned by `partition_by`. In the default mode only the
     partitions it holds rows for are replaced and all others stay untouched;
     "errorifexists" creates a new store. Rows are hashed on the partition columns over the
-    session's shuffle width, a fixed number adaptive execution does not coalesce: every
-    partition is written as one file by one task, and many small partitions are written
-    in parallel rather than by the one task a coalesced shuffle would leave."""
+    session's shuffle width, a fixed number adaptive execution does not coalesce, so many
+    small partitions are written in parallel rather than by the one task a coalesced
+    shuffle would leave. A partition is one file for every `FILE_ROWS` rows it holds, and
+    its files are written by different tasks."""
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
+    files = F.coalesce(F.ceil(F.col("_rows") / FILE_ROWS), F.lit(1))
+    row_hash = F.xxhash64(*[c for c in df.columns if c not in partition_by])
     (
-        df.repartition(width, *partition_by)
+        df.join(sizes, partition_by, "left")
+        .repartition(width, *partition_by, F.pmod(row_hash, files))
+        .select(*df.columns)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
