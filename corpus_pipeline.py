@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from puzzle_league.llm import decontaminate, near_dedup, quality, secrets, tokens
 from puzzle_league.sources.storage import new_run_dir, write_table
 
+NEAR_PERCENT = 80
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. It learns from the labels of the tables."""
@@ -22,8 +24,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_dedup.keep_one(docs)
+    """One document of each group of near duplicates, at a similarity of 0.8 or more."""
+    return near_dedup.keep_one(docs, NEAR_PERCENT)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,11 +12,13 @@
 3. A candidate pair is dropped when its sketches, or like bitmaps of the whole sets, differ
    too much for the wanted similarity. The rest are confirmed on both full shingle sets.
 
-With 32 bands of 6 values, a pair at similarity 0.85 shares no key once in four million.
+With 32 bands of 6 values, a pair at similarity 0.85 shares no key once in four million, and
+one at 0.8 once in 17,000.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS, BAND_VALUES = 32, 6
 SKETCH_LONGS = 8
-# Two sketches of sets at similarity 0.85 differ in 52 of 512 bits, with a standard deviation of 8.
-SKETCH_BITS_APART = 92
+SKETCH_BITS = 64 * SKETCH_LONGS
 # So many keys' smallest classes are compared with each class first. This orders the work only:
 # whatever stays unconnected is compared in full afterwards.
 FIRST_HEADS = 4
@@ -122,6 +123,14 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             yield rows.select(["a", "b"]).filter(pa.array(keep))
 
 
+def sketch_bits_apart(percent: int) -> int:
+    """How many bits the sketches of two sets at this similarity differ in, in all but a few of
+    a million pairs: the mean and five deviations of the number of unlike samples."""
+    share, samples = percent / 100, BANDS * BAND_VALUES
+    left = math.exp(-4 * samples * (1 - share) / SKETCH_BITS)
+    return math.ceil(SKETCH_BITS / 2 * (1 - left) + 10 * math.sqrt(samples * share * (1 - share)) * left)
+
+
 def _near_sketches(percent: int) -> F.Column:
     """Whether sketch_a and sketch_b may belong to sets of the wanted similarity. Sets of n and
     m shingles then differ in at most (n + m)(1 - s) / (1 + s) of them, and so do the bits of
@@ -130,7 +139,7 @@ def _near_sketches(percent: int) -> F.Column:
     a, b = F.col("sketch_a"), F.col("sketch_b")
     apart = lambda name: sum((F.bit_count(a[name][i].bitwiseXOR(b[name][i])) for i in range(SKETCH_LONGS)), F.lit(0))
     most = (a.n_shingles + b.n_shingles) * (100 - percent)
-    return (apart("whole") * (100 + percent) <= most) & (apart("sketch") <= SKETCH_BITS_APART)
+    return (apart("whole") * (100 + percent) <= most) & (apart("sketch") <= sketch_bits_apart(percent))
 
 
 def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -205,9 +214,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """`docs` with one document of each group of near duplicates, the one with the smallest
     doc_id; all columns stay. Rows that repeat a doc_id stay or go together, and rows without
     one stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -74,21 +74,22 @@ def test_benchmark_hits(spark, docs, texts):
     assert {r.doc_id: r.text for r in clean.collect()} == {d: texts[d] or "" for d in texts if not expected[d][1]}
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates(docs, texts, percent):
     sets = {}
     for doc, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
         sets[doc] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     component = {doc: doc for doc in texts}
     changed = True
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     while changed:
         changed = False
         for a, b in links:
             low = min(component[a], component[b])
             changed |= component[a] != low or component[b] != low
             component[a] = component[b] = low
-    got = {r.doc_id: r[1:] for r in near_dedup.near_duplicates(docs).collect()}
+    got = {r.doc_id: r[1:] for r in near_dedup.near_duplicates(docs, percent).collect()}
     assert got == {d: (len(sets[d]), component[d], component[d] == d) for d in texts}
 
 
