@@ -1,6 +1,7 @@
 """Personal data replaced by surrogates, in built-in Spark functions throughout.
 
-Addresses, numbers and names are found by pattern. Each distinct one gets a surrogate of its
+Addresses, numbers and names are found by pattern; a name found after a title is also
+replaced wherever else its text has it. Each distinct one gets a surrogate of its
 own kind, derived from a secret key: an e-mail address stays one, a card number keeps its
 length and check digit, a name keeps its script and, by its title, its gender. The same
 entity gets the same surrogate in every text, and surrogates that two entities would share,
@@ -19,12 +20,32 @@ from puzzle_league.sources.storage import materialize
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Frau", "Madame", "Señora", "госпожа")
 
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,40}(?:-?\p{Lu}\p{Ll}{1,40}){0,2}"
+# Case endings that a name may bear when it is mentioned again.
+CASES = "s|а|у|е|ом|ым|ой"
+
+PHONES = (
+    # With a country code: groups of two to four digits, the first of them also a single digit.
+    r"\+[0-9]{1,3}(?:[ -]?\([0-9]{1,4}\))?(?:[ -]?[0-9](?=[ -]))?(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])",
+    # The same with dots, in at least eight digits, so that signed decimals and versions stay.
+    r"\+(?=(?:[ .]?[0-9]){8})[1-9][0-9]{0,2}(?:\.[0-9]{1,4}|\x20[0-9]{1,4}(?=\.[0-9]+\.))(?:\.[0-9]{2,8}){1,4}(?![0-9])",
+    r"\+[1-9][0-9]{0,2}\.[0-9]{8,12}(?![0-9])",
+    # (415) 555-2671, 1-415-555-2671, 8 (495) 123-45-67
+    r"(?<![0-9A-Za-z])(?:[18][ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-](?:[0-9]{4}|[0-9]{2}[ .-][0-9]{2})(?![0-9A-Za-z])",
+    # 01 23 45 67 89
+    r"(?<![0-9A-Za-z])0[1-9](?:[ .-][0-9]{2}){4}(?![0-9A-Za-z])",
+    # 030 12345678, (089) 123-4567, 020 7946 0958, 044 668 18 00
+    r"(?<![0-9A-Za-z])(?:\(0[0-9]{1,4}\)\x20?|0[0-9]{1,4}[ /-])(?:[0-9]{5,9}|[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{3}[ -][0-9]{2}[ -][0-9]{2})(?![0-9A-Za-z])",
+)
+# What stays of a number: its country code, or the digit that is dialled before an area code.
+PHONE_LEAD = r"\+[0-9]{1,3}|\(?0|[18](?=[ .-])|"
+
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}",
     "ip": r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
-    "phone": r"\+[0-9]{1,3}(?:[ -]?\([0-9]{1,4}\))?(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\x20\p{{Lu}}\p{{Ll}}{{1,40}}(?:\x20\p{{Lu}}\p{{Ll}}{{1,40}})?",
+    "phone": "|".join(PHONES),
+    "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.?\x20{NAME}(?:\x20{NAME})?",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
@@ -36,11 +57,13 @@ ENDINGS = {
     ("latin", "male"): "rt", ("latin", "female"): "na", ("latin", "family"): "ler",
     ("cyrillic", "male"): "слав", ("cyrillic", "female"): "рина", ("cyrillic", "family"): "енко",
 }
+NAME_KINDS = ("family", "female", "male")
 
 
 def _kind(match: Column) -> Column:
-    rest = F.when(match.contains("@"), "email").when(match.startswith("+"), "phone").when(match.rlike(r"^[0-9]+\."), "ip")
-    return rest.when(match.rlike("^[0-9]"), "card").otherwise("name")
+    rest = F.when(match.contains("@"), "email").when(match.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "ip")
+    rest = rest.when(match.rlike("^([0-9]{13,19}|[0-9]{4}([ -][0-9]{4}){3})$"), "card")
+    return rest.when(match.rlike("^[+(0-9]"), "phone").otherwise("name")
 
 
 def _entities(match: Column) -> Column:
@@ -94,7 +117,7 @@ def _surrogate(key: str) -> list[tuple[str, Column]]:
         ("digest", F.sha2(F.concat_ws("|", F.lit(key), "kind", "value", "attempt").cast("binary"), 256)),
         ("number", F.concat(part("^(.)"), _masked(part("^.(.*)$"), digest))),
         ("surrogate", F.when(F.col("kind") == "email", F.concat(_masked(part(r"^(.*)\."), digest), part(r"(\.[^.]*)$")))
-         .when(F.col("kind") == "phone", F.concat(part(r"^(\+[0-9]{1,3})"), _masked(part(r"^\+[0-9]{1,3}(.*)$"), digest)))
+         .when(F.col("kind") == "phone", F.concat(part(f"^({PHONE_LEAD})"), _masked(part(f"^(?:{PHONE_LEAD})(.*)$"), digest)))
          .when(F.col("kind") == "ip", F.concat_ws(".", *map(octet, range(4))))
          .when(F.col("kind") == "card", _checked(F.col("number")))
          .when(value.rlike(r"^\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))),
@@ -122,23 +145,30 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` (doc_id, text and any others) as the struct `row`, with `text`, in which personal
-    data are replaced, and n_replaced, the number of places. Texts without any stay as they
+    data are replaced, and n_replaced, the number of places. A name that follows a title
+    somewhere in a text is replaced in all of that text, with or without a title. Texts without any stay as they
     are, null texts stay null, and repeated rows each get their own result."""
-    matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(ANY), F.lit(0))
-    held = materialize(docs.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(matches, _entities)))).alias("entity"))
+    matches = lambda pattern: F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, F.lit(0))
+    held = materialize(docs.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(matches(F.lit(ANY)), _entities)))).alias("entity"))
                        .distinct().select("doc_id", "entity.*"))
     table = surrogate_table(held.select("kind", "value").distinct(), key)
     known = (held.join(table, ["kind", "value"]).groupBy(F.col("doc_id").alias("held_id"))
-             .agg(F.map_from_entries(F.collect_list(F.struct(F.struct("kind", "value"), "surrogate"))).alias("known")))
+             .agg(F.map_from_entries(F.collect_list(F.struct(F.struct("kind", "value"), "surrogate"))).alias("known"),
+                  F.collect_set(F.when(F.col("kind").isin(*NAME_KINDS), F.col("value"))).alias("names")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
     rows = rows.join(known, F.col("doc_id").eqNullSafe(F.col("held_id")), "left")
-    rows = rows.withColumn("found", F.when(F.col("known").isNotNull(), matches))
+    # Longer names first, so that a name is not taken for a shorter one with a case ending.
+    mention = F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})(?:"), F.array_join(F.reverse(F.array_sort("names")), "|"), F.lit(rf")(?=(?:{CASES})?(?!\p{{L}}))"))
+    rows = rows.withColumn("pattern", F.when(F.size("names") > 0, mention).otherwise(ANY))
+    rows = rows.withColumn("found", F.when(F.col("known").isNotNull(), matches(F.col("pattern"))))
 
     def replaced(match: Column) -> Column:
         new = F.transform(_entities(match), lambda entity: F.col("known")[entity])
-        return F.when(_kind(match) == "name", F.concat_ws(" ", F.split(match, " ")[0], new)).otherwise(new[0])
+        alone = F.coalesce(*[F.col("known")[F.struct(F.lit(kind).alias("kind"), match.alias("value"))] for kind in NAME_KINDS])
+        return (F.when(_kind(match) != "name", new[0]).when(match.contains(" "), F.concat_ws(" ", F.split(match, " ")[0], new))
+                .otherwise(alone))
 
-    parts = F.arrays_zip(F.split("text", F.lit(ANY), -1).alias("kept"), F.transform("found", replaced).alias("new"))
+    parts = F.arrays_zip(F.split("text", F.col("pattern"), -1).alias("kept"), F.transform("found", replaced).alias("new"))
     text = F.array_join(F.flatten(F.transform(parts, lambda p: F.array(p["kept"], F.coalesce(p["new"], F.lit(""))))), "")
     return rows.select("row", F.when(F.col("found").isNull(), F.col("text")).otherwise(text).alias("text"),
                        F.coalesce(F.size("found"), F.lit(0)).cast("bigint").alias("n_replaced"))

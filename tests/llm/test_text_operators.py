@@ -149,6 +149,33 @@ def test_surrogates(spark):
     assert surrogates.surrogate_table(names, "key").select("surrogate").distinct().count() == 5000
 
 
+def test_surrogates_of_names_mentioned_again(spark):
+    """Names are invented."""
+    rows = [(1, "Weber? Mrs Anna Weber called. Weber said: Anna Weber's, Webers, not Weberei."), (2, "Weber said"),
+            (3, "Mr Sean O'Brien, Frau Peter, Frau Peters. O'Brien, Peters, Peter"), (4, "господин Иванов; Иванову")]
+    got = {r.row.doc_id: (r.text, r.n_replaced) for r in surrogates.replace_personal_data(spark.createDataFrame(rows, SHAPE), "key").collect()}
+    one = re.fullmatch(r"(\w+ler)\? Mrs (\w+na) \1 called\. \1 said: \2 \1's, \1s, not Weberei\.", got[1][0])
+    assert one and one[1] != "Weber" and one[2] != "Anna" and got[1][1] == 6
+    assert got[2] == ("Weber said", 0)
+    three = re.fullmatch(r"Mr (\w+rt) (\w+ler), Frau (\w+ler), Frau (\w+ler)\. \2, \4, \3", got[3][0])
+    assert three and len({*three.groups()}) == 4
+    assert re.fullmatch(r"господин (\w+енко); \1у", got[4][0])
+
+
+def test_surrogates_of_phone_numbers(spark):
+    """Numbers are invented."""
+    phones = ["(415) 555-2671", "415-555-2671", "415.555.2671", "1-415-555-2671", "+1.415.555.2671", "+1.4155552671", "+33 1 23 45 67 89",
+              "+33.1.23.45.67.89", "+33 1.23.45.67.89", "01 23 45 67 89", "01.23.45.67.89", "030 12345678", "089/1234567", "(020) 7946 0958",
+              "+44 20 7946 0958", "+1 (743) 555-3824", "8 (495) 123-45-67", "+353 (0)1 234 5678", "044 668 18 00"]
+    others = ["2024-01-02", "03.04.2024 12:30", "+12.50", "+12.3456", "1,234,567", "3.14159", "978-0-306-40615-7", "g++6.0.28", "12 345 678"]
+    rows = list(enumerate([f"call {p}, or" for p in phones] + others))
+    got = {r.row.doc_id: (r.text, r.n_replaced) for r in surrogates.replace_personal_data(spark.createDataFrame(rows, SHAPE), "key").collect()}
+    shape = lambda text: re.sub("[0-9]", "0", text)
+    for i, text in rows[:len(phones)]:
+        assert got[i][0] != text and shape(got[i][0]) == shape(text) and got[i][1] == 1, text
+    assert [got[i] for i, _ in rows[len(phones):]] == [(text, 0) for text in others]
+
+
 def test_shards(docs, texts):
     rows = sharding.assign_shards(docs, 5_000).collect()
     total, members = {}, {}
