@@ -6,6 +6,7 @@ own kind, derived from a secret key: an e-mail address stays one, a card number
 length and check digit, a name keeps its script and, by its title, its gender. The same
 entity gets the same surrogate in every text, and surrogates that two entities would share,
 or that a real entity already bears, are drawn again, so distinct entities stay distinct.
+Surrogates grow with the number of draws, so there are enough for any number of entities.
 """
 
 from __future__ import annotations
@@ -59,6 +60,9 @@ ENDINGS = {
 }
 NAME_KINDS = ("family", "female", "male")
 
+# IPv4 addresses cannot grow. After so many draws, the surrogate is an IPv6 address.
+IPV4_DRAWS = 8
+
 
 def _kind(match: Column) -> Column:
     rest = F.when(match.contains("@"), "email").when(match.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "ip")
@@ -105,6 +109,7 @@ def _surrogate(key: str) -> list[tuple[str, Column]]:
     """The columns that lead from kind, value and attempt to the surrogate, in order."""
     value, digest = F.col("value"), F.col("digest")
     part = lambda pattern: F.regexp_extract(value, pattern, 1)
+    more = lambda character: F.repeat(F.lit(character), F.greatest(F.col("attempt") - 1, F.lit(0)))
     octet = lambda i: (F.conv(F.substr(digest, F.lit(4 * i + 1), F.lit(4)), 16, 10).cast("int") % 223 + 1).cast("string")
 
     def name(script: str) -> Column:
@@ -115,10 +120,11 @@ def _surrogate(key: str) -> list[tuple[str, Column]]:
 
     return [
         ("digest", F.sha2(F.concat_ws("|", F.lit(key), "kind", "value", "attempt").cast("binary"), 256)),
-        ("number", F.concat(part("^(.)"), _masked(part("^.(.*)$"), digest))),
-        ("surrogate", F.when(F.col("kind") == "email", F.concat(_masked(part(r"^(.*)\."), digest), part(r"(\.[^.]*)$")))
-         .when(F.col("kind") == "phone", F.concat(part(f"^({PHONE_LEAD})"), _masked(part(f"^(?:{PHONE_LEAD})(.*)$"), digest)))
-         .when(F.col("kind") == "ip", F.concat_ws(".", *map(octet, range(4))))
+        ("number", F.concat(part("^(.)"), _masked(F.concat(part("^.(.*)$"), more("0")), digest))),
+        ("surrogate", F.when(F.col("kind") == "email", F.concat(_masked(F.concat(more("x"), part(r"^(.*)\.")), digest), part(r"(\.[^.]*)$")))
+         .when(F.col("kind") == "phone", F.concat(part(f"^({PHONE_LEAD})"), _masked(F.concat(part(f"^(?:{PHONE_LEAD})(.*)$"), more("0")), digest)))
+         .when((F.col("kind") == "ip") & (F.col("attempt") < IPV4_DRAWS), F.concat_ws(".", *map(octet, range(4))))
+         .when(F.col("kind") == "ip", F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substr(digest, F.lit(4 * i + 1), F.lit(4))) for i in range(6)]))
          .when(F.col("kind") == "card", _checked(F.col("number")))
          .when(value.rlike(r"^\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))),
     ]

@@ -176,6 +176,17 @@ def test_surrogates_of_phone_numbers(spark):
     assert [got[i] for i, _ in rows[len(phones):]] == [(text, 0) for text in others]
 
 
+def test_surrogates_for_every_short_entity(spark):
+    """All short addresses and numbers of a shape: more than there are surrogates of that length."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [("email", f"{a}@{b}.com") for a in letters for b in letters] + [("email", "_@-.com")]
+    rows += [("phone", f"+123{i:02}") for i in range(100)]
+    table = surrogates.surrogate_table(spark.createDataFrame(rows, "kind string, value string"), "key").collect()
+    new = {r.surrogate for r in table}
+    assert len(table) == len(new) == len(rows) and not new & {value for _, value in rows}
+    assert all(re.fullmatch(r"[a-z_]+@[a-z-]+\.com" if r.kind == "email" else r"\+123[0-9]+", r.surrogate) for r in table)
+
+
 def test_shards(docs, texts):
     rows = sharding.assign_shards(docs, 5_000).collect()
     total, members = {}, {}
