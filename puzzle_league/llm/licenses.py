@@ -1,20 +1,23 @@
 """License scans: license phrases, and text blocks that contain a license notice.
 
 Phrases are found word for word. Notices are found by an exact set-similarity join between
-the notices' word sets and the documents' blocks. A block is a line, or 64 words of a longer
-line, one block every 32 words. It matches a notice when it holds at least `CONTAINMENT`
-of the notice's distinct words.
+the notices' word sets and the documents' blocks. A block is any run of 64 words of a text, or
+of as many as the notice has if those are more. Line breaks do not end it, since notices are
+often wrapped. It matches a notice when it holds at least `CONTAINMENT` of the notice's
+distinct words.
 
 Notice words are ordered from rarest to most frequent over the whole corpus. A block that
 matches must hold one of a notice's rarest words (prefix filter), must have enough words
 (length filter), and must have enough notice words left after the first shared one
-(positional filter). Only blocks around those rare words are compared, and every block that
-reaches the threshold is among them.
+(positional filter). The filters look at stretches of two blocks' length around those rare
+words. Every block lies whole in some stretch, and only stretches that pass are searched
+block by block.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,51 +88,56 @@ class NoticeJoin:
         for number, (notice, label) in enumerate(notices.items()):
             tokens = sorted({w.encode() for w in notice.split()}, key=rank.__getitem__)
             needed = math.ceil(containment * len(tokens) - 1e-9)
-            self.notices.append((label, tokens, needed))
+            self.notices.append((label, tokens, needed, max(BLOCK_WORDS, len(notice.split()))))
             for token in tokens[:len(tokens) - needed + 1]:
                 by_prefix.setdefault(token, []).append(number)
         self.prefixes = PhraseIndex({w: tuple(numbers) for w, numbers in by_prefix.items()})
 
-    def compare(self, number: int, block: list[bytes]) -> float:
-        """The notice's share of words that the block (distinct words, rarest first) holds,
-        or 0 below the threshold."""
-        _, tokens, needed = self.notices[number]
-        if len(block) < needed:
+    def compare(self, number: int, stretch: list[bytes], held: set[bytes]) -> float:
+        """The highest share of the notice's words that a block of the stretch (with the
+        distinct words `held`) has, or 0 below the threshold."""
+        _, tokens, needed, width = self.notices[number]
+        if len(held) < needed:
             return 0.0
-        held, shared = set(block), 0
+        shared = 0
         for i, token in enumerate(tokens):
             if shared + len(tokens) - i < needed:
                 return 0.0
             shared += token in held
-        return shared / len(tokens) if shared >= needed else 0.0
+        if shared < needed:
+            return 0.0
+        own, inside, most = set(tokens), Counter(), 0
+        for i, word in enumerate(stretch):
+            if word in own:
+                inside[word] += 1
+            if i >= width and (left := stretch[i - width]) in own:
+                inside[left] -= 1
+                if not inside[left]:
+                    del inside[left]
+            most = max(most, len(inside))
+        return most / len(tokens) if most >= needed else 0.0
 
     def find(self, words: Words, keys: np.ndarray) -> dict[int, dict[str, float]]:
         """By text: the labels whose notices a block contains, with the highest containment."""
-        hits = self.prefixes.find(words, keys)
-        if not hits:
-            return {}
-        breaks = np.flatnonzero(words.texts.data == 0x0A)
-        lines = np.searchsorted(breaks, words.starts)
         found: dict[int, dict[str, float]] = {}
         compared: set[tuple[int, int]] = set()
-        for at, _, numbers in hits:
+        for at, _, numbers in self.prefixes.find(words, keys):
             doc = int(np.searchsorted(words.first, at, "right")) - 1
-            first = max(int(np.searchsorted(lines, lines[at])), int(words.first[doc]))
-            last = min(int(np.searchsorted(lines, lines[at], "right")), int(words.first[doc + 1]))
-            half = BLOCK_WORDS // 2
-            k = (at - first) // half
-            for begin in {first + max(0, k - 1) * half, first + k * half} if last - first > BLOCK_WORDS else {first}:
-                end = min(begin + BLOCK_WORDS, last)
-                new = [n for n in numbers if (begin, n) not in compared]
-                if not new:
-                    continue
-                compared.update((begin, n) for n in new)
-                block = sorted(set(words.phrase(begin, end - begin).split(b" ")) & self.rank.keys(), key=self.rank.get)
-                for number in new:
-                    if share := self.compare(number, block):
-                        label = self.notices[number][0]
-                        own = found.setdefault(doc, {})
-                        own[label] = max(share, own.get(label, 0.0))
+            first, last = int(words.first[doc]), int(words.first[doc + 1])
+            for width in {self.notices[n][3] for n in numbers}:
+                k = (at - first) // width
+                for begin in {first + max(0, k - 1) * width, first + k * width}:
+                    new = [n for n in numbers if self.notices[n][3] == width and (begin, n) not in compared]
+                    if not new:
+                        continue
+                    compared.update((begin, n) for n in new)
+                    stretch = words.phrase(begin, min(2 * width, last - begin)).split(b" ")
+                    held = set(stretch) & self.rank.keys()
+                    for number in new:
+                        if share := self.compare(number, stretch, held):
+                            label = self.notices[number][0]
+                            own = found.setdefault(doc, {})
+                            own[label] = max(share, own.get(label, 0.0))
         return found
 
 

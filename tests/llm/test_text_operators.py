@@ -121,6 +121,19 @@ def test_licenses(spark):
     assert got == {1: ([2], ["mit"]), 2: ([0, 5, 8], []), 3: ([], []), 4: ([], []), 5: ([], ["gpl-3"])}
 
 
+def test_license_notices_over_several_lines(spark):
+    long = " ".join(f"term{i}" for i in range(150))
+    rows = {
+        1: "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        2: "x\n" * 60 + "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        3: "y " * 170 + long.replace(" ", "\n") + " z" * 90,
+        4: "Released " + "x " * 30 + "under the " + "x\n" * 40 + "MIT license",
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(rows.items()), SHAPE), notices=licenses.NOTICES | {long: "long"})
+    got = {r.doc_id: [(n.label, n.containment) for n in r.notices] for r in found.collect()}
+    assert got == {1: [("mit", 1.0)], 2: [("bsd", 1.0)], 3: [("long", 1.0)], 4: []}
+
+
 def test_secrets(spark):
     """The credentials are invented."""
     assign = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
