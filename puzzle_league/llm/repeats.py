@@ -1,7 +1,7 @@
 """Repeated passages: bytes covered by a 50-byte string that an earlier document holds too.
 
-The suffixes of all texts are sorted only as deep as 50 bytes, most significant digit first,
-and suffixes that end up in one group are exactly the repeated windows. Two passes do it:
+All windows of 50 bytes are grouped by content, and windows in a group with an earlier document
+are the repeated ones. Groups need no alphabetical order, so hashes are sorted, in two passes:
 
 1. The first digit is a 20-byte string inside the window, the one with the smallest hash, so
    neighbouring windows share it and the sort handles one run of windows instead of
