@@ -212,6 +212,17 @@ def test_shards(docs, texts):
         assert sum(n for s, n in total.items() if s.startswith(shard[:-1])) > 5_000
 
 
+def test_written_shards(spark, docs, texts, tmp_path):
+    wide = docs.selectExpr("doc_id", "text", "doc_id % 3 as shard")
+    folder = f"{tmp_path}/shards"
+    stored = sharding.write_shards(wide, folder, 5_000).collect()
+    assert {r.row.doc_id: (r.row.text, r.row.shard) for r in stored} == {d: (text, d % 3) for d, text in texts.items()}
+    assert {r.row.doc_id: r.shard for r in stored} == {r.row.doc_id: r.shard for r in sharding.assign_shards(docs, 5_000).collect()}
+    for shard in {r.shard for r in stored}:
+        own = spark.read.parquet(f"{folder}/shard={shard}").select("row.doc_id").collect()
+        assert sorted(r.doc_id for r in own) == sorted(r.row.doc_id for r in stored if r.shard == shard)
+
+
 def test_quality(spark):
     rng = random.Random(2)
     words = ["the", "and", "river", "stone", "walks", "over", "light", "green"]
