@@ -80,6 +80,23 @@ def header_sender(line: Column) -> Column:
     return ustrip(F.substring_index(between, ":", 1))
 
 
+def header_name(line: Column) -> Column:
+    """The whole name in an export header: everything after the first '-', cut at its first
+    ':', stripped. 'Mary-Jane' stays 'Mary-Jane'."""
+    after = F.when(line.contains("-"), F.substr(line, F.instr(line, "-") + 1))
+    return ustrip(F.substring_index(after, ":", 1))
+
+
+def header_date(line: Column, date_order: Column) -> Column:
+    """The date an export header (see EXPORT_HEADER) starts with, its two-digit year in this
+    century. `date_order` says how to read it: 'MDY' or 'DMY'. NULL for a date that does not
+    exist in that order, or for another order."""
+    part = lambda n: F.split_part(F.substring_index(line, ",", 1), F.lit("/"), F.lit(n))
+    month = F.when(date_order == "MDY", part(1)).when(date_order == "DMY", part(2))
+    day = F.when(date_order == "MDY", part(2)).when(date_order == "DMY", part(1))
+    return F.concat(F.lit("20"), part(3), F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
 def live_sender(header: Column) -> Column:
     """Sender of a live message header, or 'Unknown' for a NULL, empty or unmatched header."""
     return (

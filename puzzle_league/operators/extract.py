@@ -9,6 +9,8 @@ instead of being sorted in one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def _is_header(line: Column) -> Column:
     return line.rlike(EXPORT_HEADER)
 
 
-def _header(line: Column) -> Column:
-    """A header line's sender as a struct (so a header without '-' still counts), else NULL."""
-    return F.when(_is_header(line), F.struct(header_sender(line).alias("sender")))
+def _sender_struct(line: Column) -> Column:
+    """What is carried down from a header line: its sender, as a struct, so that a header
+    without '-' still counts."""
+    return F.struct(header_sender(line).alias("sender"))
 
 
 def _file_key(lines: DataFrame, rules: Rules) -> DataFrame:
@@ -45,17 +48,22 @@ def _file_key(lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _fill_senders(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add `sender` to `rows` (which hold every header row of their files, in `_hdr`): the
-    sender of the last header at or above each row within its source, NULL before the
+def write_marked(rows: DataFrame) -> DataFrame:
+    """`rows` written to the shared folder: the steps after it read them more than once, and
+    the chat text is scanned only once."""
+    return write_table(rows, new_run_dir(rows.sparkSession, "marked-lines"))
+
+
+def fill_headers(marked: DataFrame, rules: Rules) -> DataFrame:
+    """Replace `_hdr` of written rows, which hold every header row of their files, by `header`:
+    the struct of the last header at or above each row within its source, NULL before the
     first header.
 
-    The rows are written to the shared folder first: both steps below read them, and the
-    chat text is scanned only once. The in-chunk window sorts at most `rules.sender_chunk`
+    The in-chunk window sorts at most `rules.sender_chunk`
     lines per group. The per-chunk summary is aggregated map-side (one row per chunk and
     task), and only that small table moves again, to carry each chunk's last header into
     the later chunks of its file."""
-    keyed = _file_key(write_table(rows, new_run_dir(rows.sparkSession, "marked-lines")), rules)
+    keyed = _file_key(marked, rules)
     in_chunk = Window.partitionBy("_fid", "source", "_chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -68,8 +76,9 @@ def _fill_senders(rows: DataFrame, rules: Rules) -> DataFrame:
         "_fid", "source", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
     )
     joined = filled.join(carry, ["_fid", "source", "_chunk"], "left")
-    sender = F.coalesce(F.col("_near"), F.col("_carry._hdr"))["sender"]
-    return joined.withColumn("sender", sender).drop("_fid", "_chunk", "_near", "_carry", "_hdr")
+    return joined.withColumn("header", F.coalesce(F.col("_near"), F.col("_carry._hdr"))).drop(
+        "_fid", "_chunk", "_near", "_carry", "_hdr"
+    )
 
 
 def attribute_senders(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,13 +89,16 @@ def attribute_senders(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     stripped, so 'Ana-Lu B' reads 'Ana' and a system line keeps its whole text. Lines
     before the first header get NULL. Columns: league_id, source, line_no, sender.
     """
-    marked = chat_lines.select("league_id", "source", "line_no", _header(F.col("line")).alias("_hdr"))
-    return _fill_senders(marked, rules).select("league_id", "source", "line_no", "sender")
+    header = F.when(_is_header(F.col("line")), _sender_struct(F.col("line")))
+    marked = write_marked(chat_lines.select("league_id", "source", "line_no", header.alias("_hdr")))
+    return fill_headers(marked, rules).select("league_id", "source", "line_no", "header.sender")
 
 
-def _marked_lines(chat_lines: DataFrame, rules: Rules) -> DataFrame:
-    """Header lines and keyword lines, with the header's sender in `_hdr` and the text of
-    keyword lines in `_text`. Only cheap tests run here, at the scan; the result pattern
+def marked_lines(
+    chat_lines: DataFrame, rules: Rules, header: Callable[[Column], Column] = _sender_struct, every_line: bool = False
+) -> DataFrame:
+    """Header lines and keyword lines, or every line, with the struct `header` makes of a
+    header line in `_hdr` and the text of keyword lines in `_text`. Only cheap tests run here, at the scan; the result pattern
     runs after the sender shuffle, where the work is spread over all partitions."""
     candidate = mentions_keyword(F.col("line"), rules)
     marked = chat_lines.select(
@@ -96,12 +108,12 @@ def _marked_lines(chat_lines: DataFrame, rules: Rules) -> DataFrame:
         "line",
         _is_header(F.col("line")).alias("_is_hdr"),
         candidate.alias("_cand"),
-    ).where(F.col("_is_hdr") | F.col("_cand"))
+    ).where(F.col("_is_hdr") | F.col("_cand") | F.lit(every_line))
     return marked.select(
         "league_id",
         "source",
         "line_no",
-        F.when(F.col("_is_hdr"), F.struct(header_sender(F.col("line")).alias("sender"))).alias("_hdr"),
+        F.when(F.col("_is_hdr"), header(F.col("line"))).alias("_hdr"),
         F.when(F.col("_cand"), F.col("line")).alias("_text"),
     )
 
@@ -123,12 +135,17 @@ def first_match(text: Column, rules: Rules) -> Column:
     return F.explode(F.slice(F.regexp_extract_all(text, F.lit(result_pattern(rules)), 0), 1, 1))
 
 
-def _results_with_runs(chat_lines: DataFrame, rules: Rules) -> DataFrame:
-    filled = _fill_senders(_marked_lines(chat_lines, rules), rules)
-    matched = filled.select("*", first_match(F.col("_text"), rules).alias("_match"))
+def matches_with_headers(marked: DataFrame, rules: Rules) -> DataFrame:
+    """Every result match in written `marked_lines`, readable or not (puzzle NULL), with the
+    struct of the nearest header at or above it in `header`."""
+    matched = fill_headers(marked, rules).select("*", first_match(F.col("_text"), rules).alias("_match"))
     return _with_groups(matched, rules)
 
 
+def _results_with_runs(chat_lines: DataFrame, rules: Rules) -> DataFrame:
+    return matches_with_headers(write_marked(marked_lines(chat_lines, rules)), rules)
+
+
 def export_matches(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every export line with a result match, readable or not, in one pass: league_id,
     source, line_no, line, player, puzzle (NULL when not an integer) and score_raw.
@@ -138,7 +155,7 @@ def export_matches(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         "source",
         "line_no",
         F.col("_text").alias("line"),
-        F.col("sender").alias("player"),
+        F.col("header.sender").alias("player"),
         "puzzle",
         "score_raw",
     )
@@ -167,7 +184,7 @@ def extract_export_results(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES)
         "league_id",
         "source",
         "line_no",
-        F.col("sender").alias("player"),
+        F.col("header.sender").alias("player"),
         "puzzle",
         "score_raw",
     )

@@ -116,6 +116,20 @@ def clean_export_results(results: DataFrame, rules: Rules = DEFAULT_RULES, by: t
     return _with_unposted(posted, league_bounds(posted, by), fill, by)
 
 
+def penalized_panel(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A score table (league_id, player, puzzle, score; one row a key) completed: every player
+    of a league has a row for each puzzle from the league's smallest to its largest, and pairs
+    without a score get the penalty, or NULL on the league's largest puzzle, which stays open."""
+    bounds = league_bounds(scores)
+    fill = F.when(F.col("puzzle") < F.col("_hi"), F.lit(rules.penalty).cast("bigint"))
+    known = scores.join(bounds, "league_id").select(
+        "league_id", "player", "puzzle", F.coalesce("score", fill).alias("score")
+    )
+    return known.unionByName(
+        _unposted_cells(scores, bounds, LEAGUE).select("league_id", "player", "puzzle", fill.alias("score"))
+    )
+
+
 def grid_spans(results: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per league with results: min_puzzle, max_puzzle, span, distinct players and cells
     (players x span), to size the grid before it is built."""

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from puzzle_league.operators.extract import export_matches, extract_export_results, rejects_of_matches, results_of_matches
 from puzzle_league.operators.merge import merge_audit, merge_missing_scores, upsert_standings
-from puzzle_league.operators.panel import clean_export_results
+from puzzle_league.operators.panel import clean_export_results, normalize_scores, penalized_panel, posted_results
 from puzzle_league.operators.reports import current_reports
-from puzzle_league.operators.standings import current_standings, rank_weeks, running_standings, weekly_scores
+from puzzle_league.operators.restate import changed_standings, corrected_beside_old, standings_beside_old
+from puzzle_league.operators.standings import current_standings, rank_weeks, running_standings, standings_from_scores, weekly_scores
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.sources.storage import materialize, write_table
 
@@ -33,6 +34,7 @@ class IngestOutput:
     scores: DataFrame
     audit: DataFrame
     rejects: DataFrame
+    results: DataFrame
 
 
 def ingest_export_scores(
@@ -52,7 +54,7 @@ def ingest_export_scores(
     incoming = write_table(clean_export_results(results, rules), f"{out_dir}/incoming")
     merged = write_table(merge_missing_scores(scores, incoming), f"{out_dir}/scores")
     audit = write_table(merge_audit(scores, incoming), f"{out_dir}/audit")
-    return IngestOutput(scores=merged, audit=audit, rejects=rejects)
+    return IngestOutput(scores=merged, audit=audit, rejects=rejects, results=results)
 
 
 def export_to_standings(
@@ -70,6 +72,29 @@ def export_to_standings(
     return write_table(upsert_standings(standings, fresh), f"{out_dir}/standings")
 
 
+def restate_standings(
+    chat_lines: DataFrame, scores: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What late and corrected posts change in the past: ingest the exports, replace every score
+    somebody posted by the last post, and rank all weeks by the old and the new scores at once.
+
+    Besides the tables of the ingest, writes `corrected_scores` (the merged scores after the
+    corrections, each beside its `old_score`) and `standings` (all new standings, beside their
+    old values) under `out_dir`. Returns the standings rows that changed, also those of players
+    whose own scores did not."""
+    ingest = ingest_export_scores(chat_lines, scores, out_dir, rules)
+    posted = posted_results(ingest.results, rules)
+    corrected = write_table(corrected_beside_old(ingest.scores, posted), f"{out_dir}/corrected_scores")
+    return changed_standings(write_table(standings_beside_old(corrected, rules), f"{out_dir}/standings"))
+
+
+def live_standings(live_scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Standings of the live score table alone, its missed days penalised. The table and its
+    completed panel are read in several branches each, so both are materialized."""
+    panel = penalized_panel(materialize(normalize_scores(live_scores, rules)), rules)
+    return standings_from_scores(materialize(panel), rules)
+
+
 def latest_week_reports(
     chat_lines: DataFrame, scores: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

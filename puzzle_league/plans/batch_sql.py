@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from puzzle_league.functions.sql_text import score_of
 from puzzle_league.operators.extract_sql import EXPORT_RESULTS_CTES
+from puzzle_league.operators.live_sql import LIVE_TABLE_CTES
 from puzzle_league.operators.merge_sql import MERGE_CTES, merged_cte, upserted_standings_sql
 from puzzle_league.operators.reports_sql import OVERALL_LINE, WEEKLY_LINE
 from puzzle_league.operators.standings_sql import standings_ctes
@@ -12,6 +13,32 @@ INGEST_EXPORT_SCORES_SQL = f"WITH {MERGE_CTES}\nSELECT * FROM merged"
 
 EXPORT_TO_STANDINGS_SQL = f"WITH {MERGE_CTES},{standings_ctes('merged')}\n" + upserted_standings_sql("standings_new")
 
+# Standings of the merged scores and of the same scores after the last posts replaced theirs.
+RESTATE_STANDINGS_SQL = f"""WITH {MERGE_CTES},
+last_posts AS (SELECT league_id, player, puzzle, last(score ORDER BY source, line_no) AS score FROM posted GROUP BY ALL),
+corrected AS (
+  SELECT m.league_id, m.player, m.puzzle, coalesce(p.score, m.score) AS score
+  FROM merged m LEFT JOIN last_posts p ON p.league_id = m.league_id AND p.player = m.player AND p.puzzle = m.puzzle
+),
+before AS (WITH {standings_ctes('merged')} SELECT * FROM standings_new),
+restated AS (WITH {standings_ctes('corrected')} SELECT * FROM standings_new)
+SELECT n.*, o.score AS old_score, o.rank AS old_rank, o.overall_rank AS old_overall_rank, o.overall_score AS old_overall_score
+FROM restated n JOIN before o ON o.league_id = n.league_id AND o.player = n.player AND o.week_start = n.week_start
+WHERE (n.score, n.rank, n.overall_rank, n.overall_score) IS DISTINCT FROM (o.score, o.rank, o.overall_rank, o.overall_score)"""
+
+LIVE_STANDINGS_SQL = f"""WITH {LIVE_TABLE_CTES},
+live AS (SELECT league_id, player, puzzle, {score_of('score')} AS score FROM live_table),
+spans AS (SELECT league_id, min(puzzle) AS lo, max(puzzle) AS hi FROM live GROUP BY league_id),
+pairs AS (
+  SELECT p.league_id, p.player, unnest(generate_series(s.lo, s.hi)) AS puzzle, s.hi
+  FROM (SELECT DISTINCT league_id, player FROM live) p JOIN spans s ON s.league_id = p.league_id
+),
+panel AS (
+  SELECT p.league_id, p.player, p.puzzle, coalesce(l.score, CASE WHEN p.puzzle < p.hi THEN 7 END) AS score
+  FROM pairs p LEFT JOIN live l ON l.league_id = p.league_id AND l.player = p.player AND l.puzzle = p.puzzle
+),{standings_ctes('panel')}
+SELECT * FROM standings_new"""
+
 LATEST_WEEK_REPORTS_SQL = f"""WITH {MERGE_CTES},{standings_ctes('merged')}
 SELECT league_id, week_start,
   'Player     Week     Score   Rank' || chr(10) || string_agg({WEEKLY_LINE}, chr(10) ORDER BY position) AS weekly_report,

@@ -1,7 +1,7 @@
 """Every job of the library as a function of (spark, tables_dir).
 
 `tables_dir` is a folder holding the stored tables as `<name>.parquet`: leagues,
-chat_lines, messages, scores, live_scores and standings. Jobs that write take an optional
+chat_lines, export_files, messages, scores, live_scores and standings. Jobs that write take an optional
 `out_dir`; by default they write into a fresh folder under the session's shared folder.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puzzle_league.operators import extract, live, merge, panel, quality, reports, scans, standings
+from puzzle_league.operators import audits, extract, live, merge, panel, quality, reports, scans, standings
 from puzzle_league.plans import batch
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.schemas import STANDINGS, STANDINGS_COLUMNS
@@ -330,9 +330,45 @@ def latest_week_reports(
     return batch.latest_week_reports(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "scores"), out, rules)
 
 
+def restate_standings(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Past standings rows that late and corrected posts change, with their old values."""
+    out = out_dir or new_run_dir(spark, "restate")
+    return batch.restate_standings(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "scores"), out, rules)
+
+
+def live_standings(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Weekly standings from the live bot alone, missed days penalised."""
+    return batch.live_standings(upsert_scores(spark, tables_dir, rules), rules)
+
+
 # Data quality
 
 
+def late_results(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Export results posted one or more days after their puzzle's day."""
+    return audits.late_results(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "export_files"), rules)
+
+
+def player_name_collisions(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Export players who are several people with the same name before the first hyphen."""
+    return audits.player_name_collisions(_t(spark, tables_dir, "chat_lines"), rules)
+
+
+def export_file_audit(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per export file, what the batch run finds in it and what it loses."""
+    return audits.export_file_audit(_t(spark, tables_dir, "chat_lines"), rules)
+
+
+def live_export_agreement(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live and merged score of every key found in either table, and the results the bot missed."""
+    results = _grid_input(spark, tables_dir, rules)
+    merged = merge.merge_missing_scores(_t(spark, tables_dir, "scores"), panel.clean_export_results(results, rules))
+    return audits.live_export_agreement(upsert_scores(spark, tables_dir, rules), merged, results, rules)
+
+
+
 def score_conflicts(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keys posted with more than one distinct score in the exports."""
     return quality.score_conflicts(_export_results(spark, tables_dir, rules), rules)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 
@@ -15,6 +16,7 @@ class Rules:
     week_base    a puzzle number that falls on a Sunday; puzzle 1860 is a Thursday,
                  so 1856 is the Sunday before it and every week starts on 1 mod 7
     week_length  days per week
+    day_zero     the day of puzzle 0; puzzle n is played n days later
     sender_chunk export lines per chunk when carrying senders down a file
     """
 
@@ -23,6 +25,7 @@ class Rules:
     penalty: int = 7
     week_base: int = 1856
     week_length: int = 7
+    day_zero: dt.date = dt.date(2021, 6, 19)
     sender_chunk: int = 16384
 
 

@@ -27,6 +27,8 @@ CHAT_LINES = _schema(
     ("league_id", LongType()), ("source", StringType()), ("line_no", LongType()), ("line", StringType())
 )
 
+EXPORT_FILES = _schema(("league_id", LongType()), ("source", StringType()), ("date_order", StringType()))
+
 MESSAGES = _schema(
     ("seq", LongType()),
     ("league_id", LongType()),
@@ -59,6 +61,7 @@ STANDINGS = _schema(
 TABLES = {
     "leagues": LEAGUES,
     "chat_lines": CHAT_LINES,
+    "export_files": EXPORT_FILES,
     "messages": MESSAGES,
     "scores": SCORES,
     "live_scores": LIVE_SCORES,

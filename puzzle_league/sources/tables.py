@@ -12,6 +12,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table (`leagues`, `chat_lines`, `messages`, `scores`, `live_scores`,
-    `standings`) from `<tables_dir>/<name>.parquet`."""
+    """One stored table (`leagues`, `chat_lines`, `export_files`, `messages`, `scores`,
+    `live_scores`, `standings`) from `<tables_dir>/<name>.parquet`."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))

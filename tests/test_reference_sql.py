@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from puzzle_league.operators import extract_sql, live_sql, merge_sql, panel_sql, quality_sql, reports_sql, standings_sql
+from puzzle_league.operators import audits_sql, extract_sql, live_sql, merge_sql, panel_sql, quality_sql, reports_sql, standings_sql
 from puzzle_league.plans import batch_sql
 from puzzle_league.plans import table_jobs as jobs
 from puzzle_league.schemas import TABLES
@@ -13,6 +13,12 @@ from puzzle_league.schemas import TABLES
 from .conftest import bag
 
 CASES = {
+    "restate_standings": (jobs.restate_standings, batch_sql.RESTATE_STANDINGS_SQL),
+    "live_standings": (jobs.live_standings, batch_sql.LIVE_STANDINGS_SQL),
+    "late_results": (jobs.late_results, audits_sql.LATE_RESULTS_SQL),
+    "player_name_collisions": (jobs.player_name_collisions, audits_sql.PLAYER_NAME_COLLISIONS_SQL),
+    "export_file_audit": (jobs.export_file_audit, audits_sql.EXPORT_FILE_AUDIT_SQL),
+    "live_export_agreement": (jobs.live_export_agreement, audits_sql.LIVE_EXPORT_AGREEMENT_SQL),
     "correct_scores": (jobs.correct_scores, merge_sql.CORRECT_SCORES_SQL),
     "attribute_senders": (jobs.attribute_senders, extract_sql.ATTRIBUTE_SENDERS_SQL),
     "extract_export_results": (jobs.extract_export_results, extract_sql.EXTRACT_EXPORT_RESULTS_SQL),
