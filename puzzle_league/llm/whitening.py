@@ -87,17 +87,24 @@ def _products(batches: Iterator[pa.RecordBatch], centres: dict[int, np.ndarray])
     yield from _rows(sums)
 
 
+def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of all tasks' matrices added up, a batch at a time."""
+    total = None
+    for batch in batches:
+        sums = batch.column("sums").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).sum(axis=0)
+        total = sums if total is None else total + sums
+        first = batch.slice(0, 1)
+    yield first.set_column(2, "sums", pa.array([total], first.column("sums").type))
+
+
 def _summed(parts: DataFrame) -> dict[int, np.ndarray]:
-    """The sum of all tasks' matrices, added up in Spark entry by entry; dim x dim numbers reach
-    the driver."""
-    added = parts.select("dim", "i", F.posexplode("sums").alias("j", "x")).groupBy("dim", "i", "j").agg(F.sum("x").alias("x")).toArrow()
-    dim, i, j, x = (added.column(c).to_numpy() for c in ("dim", "i", "j", "x"))
-    found = {}
-    for own in np.unique(dim).tolist():
-        rows = dim == own
-        found[own] = np.zeros((i[rows].max() + 1, j[rows].max() + 1), dtype=x.dtype)
-        found[own][i[rows], j[rows]] = x[rows]
-    return found
+    """The sum of all tasks' matrices (dim, i, sums), added up in Spark row by row; dim x dim
+    numbers reach the driver."""
+    rows: dict[int, list[np.ndarray]] = {}
+    added = parts.groupBy("dim", "i").applyInArrow(_add_rows, parts.schema).toArrow().sort_by([("dim", "ascending"), ("i", "ascending")])
+    for dim, sums in zip(added.column("dim").to_pylist(), added.column("sums"), strict=True):
+        rows.setdefault(dim, []).append(sums.values.to_numpy())
+    return {dim: np.array(own) for dim, own in rows.items()}
 
 
 def _clusters(close: np.ndarray) -> list[slice]:
