@@ -13,6 +13,8 @@ import tempfile
 from collections.abc import Iterable
 from itertools import accumulate
 
+import numpy as np
+
 _HEAD = struct.Struct("<5I")
 
 
@@ -81,20 +83,34 @@ class Lexicon:
             self.file = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         self.root, *sizes = _HEAD.unpack(self.file[:_HEAD.size])
         n_firsts, n_arcs, n_bounds, n_ids = sizes
-        bounds = list(accumulate([0, n_firsts, n_arcs, n_arcs, n_bounds, n_ids]))
-        self.labels = _HEAD.size + 4 * bounds[-1]
-        numbers = memoryview(self.file)[_HEAD.size:self.labels].cast("I")
-        self.firsts, self.targets, self.skipped, self.bounds, self.ids = (
-            numbers[a:b] for a, b in zip(bounds, bounds[1:], strict=False))
+        bounds = list(accumulate([n_firsts, n_arcs, n_arcs, n_bounds, n_ids]))
+        numbers = np.frombuffer(self.file, dtype="<u4", count=bounds[-1], offset=_HEAD.size)
+        firsts, targets, self.skipped, self.bounds, self.ids = np.split(numbers, bounds[:-1])
+        labels = np.frombuffer(self.file, dtype=np.uint8, offset=_HEAD.size + 4 * bounds[-1])
+        self.targets, self.final = targets >> 1, targets & 1
+        # Arcs go by state, then byte, so one search finds the arc of any state and byte.
+        self.arcs = np.repeat(np.arange(n_firsts - 1), np.diff(firsts.astype(np.int64))) << 8 | labels
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The numbers of the words data[offsets[i]:offsets[i + 1]], -1 for those the lexicon lacks.
+        All words walk the automaton together, a byte a step; most unknown ones leave early."""
+        found = np.full(len(offsets) - 1, -1, dtype=np.int64)
+        words = np.flatnonzero(np.diff(offsets) > 0) if len(self.arcs) else found[:0]
+        state, number = np.full(len(words), self.root, dtype=np.int64), np.zeros(len(words), dtype=np.int64)
+        at = offsets[words]
+        while len(words):
+            key = state << 8 | data[at]
+            arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+            known = self.arcs[arc] == key
+            words, arc = words[known], arc[known]
+            number, at = number[known] + self.skipped[arc], at[known] + 1
+            over = at == offsets[words + 1]
+            whole = over & (self.final[arc] == 1)
+            found[words[whole]] = number[whole]
+            words, number, at, state = words[~over], number[~over], at[~over], self.targets[arc[~over]].astype(np.int64)
+        return found
 
     def get(self, word: bytes) -> list[int] | None:
         """The word's token ids, or None when the lexicon lacks it."""
-        state, number, final = self.root, 0, False
-        for i in range(len(word)):
-            first, last = self.firsts[state], self.firsts[state + 1]
-            arc = self.file.find(word[i:i + 1], self.labels + first, self.labels + last) - self.labels
-            if arc < 0:
-                return None
-            number += self.skipped[arc]
-            state, final = self.targets[arc] >> 1, self.targets[arc] & 1
-        return self.ids[self.bounds[number]:self.bounds[number + 1]].tolist() if final else None
+        number = int(self.find(np.frombuffer(word, dtype=np.uint8), np.array([0, len(word)]))[0])
+        return None if number < 0 else self.ids[self.bounds[number]:self.bounds[number + 1]].tolist()

@@ -3,7 +3,8 @@
 Texts are normalised (composed characters, lower case) and split into words, and every word
 becomes one or more tokens by the vocabulary's ranked merges. The corpus' most frequent words
 are encoded once and compiled into a lexicon that each task maps into memory; words it lacks
-are merged on the spot. Either way a word has exactly the ids its merges give.
+are merged on the spot, all of a slice together. Either way a word has exactly the ids its
+merges give.
 """
 
 from __future__ import annotations
@@ -13,24 +14,24 @@ import json
 import os
 import re
 import unicodedata
-from array import array
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from puzzle_league.llm.lexicon import Lexicon, build_lexicon
+from puzzle_league.llm.words import runs, text_slices
 from puzzle_league.sources.storage import materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 32_768
-CACHED_WORDS = 200_000
+SLICE_BYTES = 16 << 20
+DECODED_ROWS = 1024
 PIECE_CHARS = 1 << 20
 WORD_END = "</w>"
 
@@ -62,10 +63,13 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.tokens = {i: t for t, i in (ids | self.special).items()}
         letters = _byte_letters()
-        self.inner = [ids[letters[b]] for b in range(256)]
-        self.final = [ids[letters[b] + WORD_END] for b in range(256)]
-        self.merges = [(ids[left], ids[right], ids[left + right]) for left, right in content["model"]["merges"]]
-        self.ranks = {merge[:2]: rank for rank, merge in enumerate(self.merges)}
+        self.inner = np.array([ids[letters[b]] for b in range(256)])
+        self.final = np.array([ids[letters[b] + WORD_END] for b in range(256)])
+        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in content["model"]["merges"]])
+        self.joined = merges[:, 2]
+        pairs = merges[:, 0] << 32 | merges[:, 1]
+        self.pair_ranks = np.argsort(pairs)
+        self.pairs = pairs[self.pair_ranks]
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._library = None
 
@@ -76,21 +80,56 @@ class Vocabulary:
         self.__init__(state["text"])
 
     def merge(self, word: bytes) -> list[int]:
-        """The word's token ids: adjacent parts are joined, the best-ranked pair first."""
-        parts = [self.inner[b] for b in word[:-1]] + [self.final[word[-1]]]
-        none = len(self.merges)
-        while len(parts) > 1:
-            rank = min(map(self.ranks.get, zip(parts, parts[1:], strict=False), repeat(none)))
-            if rank == none:
-                break
-            left, right, joined = self.merges[rank]
-            at = 0
-            while left in parts[at:-1]:
-                at = parts.index(left, at)
-                if parts[at + 1] == right:
-                    parts[at:at + 2] = [joined]
-                at += 1
-        return parts
+        """The token ids of one word."""
+        data = np.frombuffer(word, dtype=np.uint8)
+        return self.merge_all(data, np.zeros(1, dtype=np.int64), np.array([len(word)]))[1].tolist()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each adjacent pair, or the number of merges for a pair that never joins."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], len(self.joined))
+
+    def merge_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words data[start:end], end to end, and each word's bounds in them.
+        In every round each word joins its best-ranked pair of neighbours, wherever it stands in
+        the word; words without a pair to join are done."""
+        none, words = len(self.joined), np.arange(len(starts))
+        bounds, letters = runs(data, starts, ends - starts)
+        last = np.zeros(len(letters), dtype=bool)
+        last[bounds[1:] - 1] = True
+        parts = np.where(last, self.final[letters], self.inner[letters])
+        rank = np.full(len(parts), none)
+        rank[:-1] = np.where(last[:-1], none, self._rank(parts[:-1], parts[1:]))
+        done = [(words[:0], words[:0], parts[:0])]
+        while len(words):
+            first = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
+            lengths = np.diff(first, append=len(parts))
+            best = np.minimum.reduceat(rank, first)
+            ready = best == none
+            if ready.any():
+                own = np.repeat(ready, lengths)
+                done.append((words[ready], lengths[ready], parts[own]))
+                words, lengths, best, parts, last, rank = words[~ready], lengths[~ready], best[~ready], parts[~own], last[~own], rank[~own]
+                if not len(words):
+                    break
+            join = rank == np.repeat(best, lengths)
+            # Where a pair of equal parts overlaps itself, every second one joins.
+            number = np.arange(len(parts))
+            join &= (number - np.maximum.accumulate(np.where(join, -1, number))) % 2 == 1
+            at = np.flatnonzero(join)
+            parts[at] = self.joined[rank[at]]
+            last[at] = last[at + 1]
+            keep = np.ones(len(parts), dtype=bool)
+            keep[at + 1] = False
+            at -= np.arange(len(at))  # where the joined parts stand once their right halves are gone
+            parts, last, rank = parts[keep], last[keep], rank[keep]
+            for changed in (at, at[at > 0] - 1):
+                following = np.minimum(changed + 1, len(parts) - 1)
+                rank[changed] = np.where(last[changed], none, self._rank(parts[changed], parts[following]))
+        words, lengths, parts = (np.concatenate(found) for found in zip(*done, strict=True))
+        order = np.argsort(words)
+        return runs(parts, (np.cumsum(lengths) - lengths)[order], lengths[order])
 
     def words(self, text: str) -> list[str]:
         """The words of a text without special tokens. Texts with characters that are new to
@@ -125,26 +164,25 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
         return Vocabulary(file.read())
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[str]:
-    return (value.as_py() or "" for value in batch.column("text"))
+def _split(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.DictionaryArray]]:
+    """The batch in slices of bounded size: its rows, the number of words of each, and all their
+    words in order. A special token counts as a word; a final space, which no other word has,
+    marks it."""
+    for texts in text_slices(batch, size=SLICE_BYTES):
+        counts, words = np.zeros(len(texts), dtype=np.int64), []
+        for i in range(len(texts)):
+            for piece in vocabulary.pieces(texts.text(i).decode()):
+                own = piece if isinstance(piece, list) else [vocabulary.tokens[piece] + " "]
+                words.append(pa.array(own, pa.large_string()))
+                counts[i] += len(own)
+        yield texts.rows, counts, pa.concat_arrays([*words, pa.array([], pa.large_string())]).dictionary_encode()
 
 
 def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
-
-    def counted() -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
-        counts.clear()
-        return rows
-
     for batch in batches:
-        for text in _texts(batch):
-            for piece in vocabulary.pieces(text):
-                if isinstance(piece, list):
-                    counts.update(piece)
-            if len(counts) > CACHED_WORDS:
-                yield counted()
-    yield counted()
+        for _, _, words in _split(batch, vocabulary):
+            counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_arrays([words.dictionary.cast(pa.string()), pa.array(counts)], names=["word", "n"])
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, n: int = LEXICON_WORDS) -> list[str]:
@@ -164,33 +202,45 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, n: int = LEXICON_WOR
     return [] if lowest is None else [r["word"] for r in counted.where(F.col("level") >= lowest).collect()]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, data: bytes) -> Iterator[pa.RecordBatch]:
-    lexicon, known = Lexicon(data), {}
+def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of words end to end, and their bounds."""
+    offsets = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset:words.offset + len(words) + 1]
+    return np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8), offsets
+
+
+def _ids_of(words: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and token ids of distinct words: from the lexicon, or merged if it lacks them."""
+    data, offsets = _bytes_of(words)
+    special = np.flatnonzero(data[offsets[1:] - 1] == ord(" "))
+    numbers = lexicon.find(data, offsets)
+    numbers[special] = -1
+    new = np.setdiff1d(np.flatnonzero(numbers < 0), special, assume_unique=True)
+    merged = vocabulary.merge_all(data, offsets[new], offsets[new + 1])
+    own = np.array([vocabulary.special[words[i].as_py()[:-1]] for i in special.tolist()], dtype=np.int32)
+    # All ids end to end: those of the lexicon, of merged words and of special tokens.
+    known = lexicon.bounds, lexicon.ids
+    tables = [known, merged, (np.arange(len(own) + 1), own)]
+    starts, lengths = np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=np.int64)
+    base = 0
+    for rows, at, (bounds, ids) in zip([np.flatnonzero(numbers >= 0), new, special],
+                                       [numbers[numbers >= 0], np.arange(len(new)), np.arange(len(own))], tables, strict=True):
+        starts[rows] = base + bounds[at]
+        lengths[rows] = np.diff(bounds)[at]
+        base += len(ids)
+    return runs(np.concatenate([ids for _, ids in tables]).astype(np.int32), starts, lengths)
 
-    def packed(word: str) -> bytes:
-        key = word.encode()
-        ids = lexicon.get(key) or vocabulary.merge(key)
-        known[word] = out = array("i", ids).tobytes()
-        return out
 
+def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, data: bytes) -> Iterator[pa.RecordBatch]:
+    lexicon = Lexicon(data)
     for batch in batches:
-        ids, lengths = [], []
-        for text in _texts(batch):
-            length = 0
-            for piece in vocabulary.pieces(text):
-                if isinstance(piece, int):
-                    out = np.array([piece], dtype="<i4").tobytes()
-                else:
-                    out = b"".join([known.get(word) or packed(word) for word in piece])
-                ids.append(out)
-                length += len(out) // 4
-            lengths.append(length)
-            if len(known) > CACHED_WORDS:
-                known.clear()
-        bounds = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))],
-            names=["doc_id", "ids"])
+        for rows, counts, words in _split(batch, vocabulary):
+            bounds, ids = _ids_of(words.dictionary, vocabulary, lexicon)
+            own = words.indices.to_numpy()
+            word_bounds, ids = runs(ids, bounds[own], np.diff(bounds)[own])
+            text_bounds = word_bounds[np.concatenate([[0], np.cumsum(counts)])]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(text_bounds.astype(np.int32)), pa.array(ids))],
+                names=["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -199,23 +249,28 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON
     A null or empty text has no tokens. A vocabulary's special tokens in a text keep their
     own ids. Repeated rows each get their own result, and other columns are ignored.
     """
-    words = [w.encode() for w in frequent_words(docs, vocabulary, lexicon_words)]
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, build_lexicon({w: vocabulary.merge(w) for w in words})))
+    words = pa.array(frequent_words(docs, vocabulary, lexicon_words), pa.large_string())
+    data, offsets = _bytes_of(words)
+    bounds, ids = vocabulary.merge_all(data, offsets[:-1], offsets[1:])
+    lexicon = build_lexicon({w.encode(): ids[a:b].tolist() for w, a, b in zip(words.to_pylist(), bounds, bounds[1:], strict=False)})
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, lexicon))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(lambda b: _encode(b, *shared.value), f"doc_id {kind}, ids array<int>")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokens: dict[int, str]) -> Iterator[pa.RecordBatch]:
+    spelled = pa.array([tokens.get(i) for i in range(max(tokens, default=-1) + 1)], pa.large_string())
     for batch in batches:
-        ids = batch.column("ids")
-        digests, texts = [], []
-        for i in range(len(ids)):
-            own = ids[i].values.to_numpy(zero_copy_only=False)
-            digests.append(hashlib.sha256(own.astype("<u4").tobytes()).hexdigest())
-            texts.append(" ".join([tokens[t] for t in own.tolist()]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), ids, pa.array(digests, pa.string()), pa.array(texts, pa.string())],
-            names=["doc_id", "ids", "ids_sha256", "text"])
+        for start in range(0, len(batch), DECODED_ROWS):
+            part = batch.slice(start, DECODED_ROWS)
+            ids = part.column("ids")
+            own, bounds = ids.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+            raw = own.to_numpy().astype("<u4")
+            digests = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:], strict=False)]
+            texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), spelled.take(own)), pa.scalar(" ", pa.large_string()))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), ids, pa.array(digests, pa.string()), texts.cast(pa.string())],
+                names=["doc_id", "ids", "ids_sha256", "text"])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -88,6 +88,12 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_B
         start = end
 
 
+def runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of `values` that begin at `starts`, end to end, after their bounds there."""
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    return bounds, values[np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])]
+
+
 @dataclass
 class Words:
     """The words of `texts`: byte bounds, and for text i the word numbers first[i]..first[i+1]."""
