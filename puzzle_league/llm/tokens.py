@@ -30,7 +30,7 @@ from puzzle_league.sources.storage import materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 32_768
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 DECODED_ROWS = 1024
 PIECE_CHARS = 1 << 20
 WORD_END = "</w>"
