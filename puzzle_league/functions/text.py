@@ -88,13 +88,21 @@ def header_name(line: Column) -> Column:
 
 
 def header_date(line: Column, date_order: Column) -> Column:
-    """The date an export header (see EXPORT_HEADER) starts with, its two-digit year in this
-    century. `date_order` says how to read it: 'MDY' or 'DMY'. NULL for a date that does not
+    """The date an export header starts with, a two-digit year in this century. `date_order` says how to read it: 'MDY' or 'DMY'. NULL for a date that does not
     exist in that order, or for another order."""
     part = lambda n: F.split_part(F.substring_index(line, ",", 1), F.lit("/"), F.lit(n))
     month = F.when(date_order == "MDY", part(1)).when(date_order == "DMY", part(2))
     day = F.when(date_order == "MDY", part(2)).when(date_order == "DMY", part(1))
-    return F.concat(F.lit("20"), part(3), F.lit("-"), month, F.lit("-"), day).try_cast("date")
+    year = F.when(F.length(part(3)) == 2, F.concat(F.lit("20"), part(3))).otherwise(part(3))
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
+def clock_time(day: Column, hour: Column, minute: Column, half: Column) -> Column:
+    """The minute that a clock shows on `day`, without a time zone. `half` is 'AM', 'PM' or '' for
+    a 24-hour clock. NULL for a time that does not exist."""
+    read = hour.try_cast("int")
+    read = F.when(half == "", read).when(read.between(1, 12), read % 12 + F.when(half == "PM", 12).otherwise(0))
+    return F.concat(day.cast("string"), F.lit(" "), read.cast("string"), F.lit(":"), minute).try_cast("timestamp_ntz")
 
 
 def live_sender(header: Column) -> Column:

@@ -58,7 +58,7 @@ def export_file_audit(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     with an unreadable puzzle number (`rejects`), and the smallest and largest puzzle. Files
     without headers or results keep a row of zeros. The chat text is scanned once; the marks it
     leaves, one narrow row a line, are counted and matched from there."""
-    marked = write_marked(marked_lines(chat_lines, rules, every_line=True))
+    marked = write_marked(marked_lines(chat_lines, rules, every_line={}))
     files = marked.groupBy("league_id", "source").agg(
         F.count(F.lit(1)).alias("lines"), F.count("_hdr").alias("headers")
     )

@@ -95,11 +95,15 @@ def attribute_senders(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def marked_lines(
-    chat_lines: DataFrame, rules: Rules, header: Callable[[Column], Column] = _sender_struct, every_line: bool = False
+    chat_lines: DataFrame,
+    rules: Rules,
+    header: Callable[[Column], Column] = _sender_struct,
+    every_line: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Header lines and keyword lines, or every line, with the struct `header` makes of a
-    header line in `_hdr` and the text of keyword lines in `_text`. Only cheap tests run here, at the scan; the result pattern
-    runs after the sender shuffle, where the work is spread over all partitions."""
+    """Header lines and keyword lines, with the struct `header` makes of a header line in `_hdr`
+    and the text of keyword lines in `_text`. With `every_line`, further columns by name, all
+    lines are kept. Only cheap tests run here, at the scan; the result pattern runs after the
+    sender shuffle, where the work is spread over all partitions."""
     candidate = mentions_keyword(F.col("line"), rules)
     marked = chat_lines.select(
         "league_id",
@@ -108,13 +112,15 @@ def marked_lines(
         "line",
         _is_header(F.col("line")).alias("_is_hdr"),
         candidate.alias("_cand"),
-    ).where(F.col("_is_hdr") | F.col("_cand") | F.lit(every_line))
+        *[column.alias(name) for name, column in (every_line or {}).items()],
+    ).where(F.col("_is_hdr") | F.col("_cand") | F.lit(every_line is not None))
     return marked.select(
         "league_id",
         "source",
         "line_no",
         F.when(F.col("_is_hdr"), header(F.col("line"))).alias("_hdr"),
         F.when(F.col("_cand"), F.col("line")).alias("_text"),
+        *(every_line or {}),
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puzzle_league.operators.extract import export_matches, extract_export_results, rejects_of_matches, results_of_matches
+from puzzle_league.operators.fairness import combined_scores, usable_live_scores
+from puzzle_league.operators.history import posted_scores
 from puzzle_league.operators.merge import merge_audit, merge_missing_scores, upsert_standings
 from puzzle_league.operators.panel import clean_export_results, normalize_scores, penalized_panel, posted_results
 from puzzle_league.operators.reports import current_reports
@@ -95,6 +97,30 @@ def live_standings(live_scores: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return standings_from_scores(materialize(panel), rules)
 
 
+def recover_results(
+    chat_lines: DataFrame, history: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every result of a merged chat history, also those the line-by-line extraction loses or
+    credits to nobody. Results with an impossible puzzle number are written apart, in
+    `<out_dir>/posted_results/possible=false`."""
+    found = posted_scores(history, extract_export_results(chat_lines, rules), rules)
+    written = write_table(found, f"{out_dir}/posted_results", partition_by=("possible",))
+    return written.where("possible").drop("possible")
+
+
+def combined_standings(
+    posted: DataFrame, live_scores: DataFrame, names: DataFrame, scores: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Standings of everything known about a league: results recovered from the exports, the live
+    table and the stored scores, with missed days penalised up to the latest puzzle of all three.
+    Writes `combined_scores` and `live_left_out`, the live rows nobody can be credited with or
+    whose puzzle is still to come, under `out_dir`."""
+    live, left_out = usable_live_scores(live_scores, rules)
+    write_table(left_out, f"{out_dir}/live_left_out")
+    known = materialize(combined_scores(posted, live, names, scores))
+    return standings_from_scores(write_table(penalized_panel(known, rules), f"{out_dir}/combined_scores"), rules)
+
+
 def latest_week_reports(
     chat_lines: DataFrame, scores: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from puzzle_league.operators import audits, extract, live, merge, panel, quality, reports, scans, standings
+from puzzle_league.operators import audits, extract, fairness, history, live, merge, panel, quality, reports, scans, squares, standings
 from puzzle_league.plans import batch
 from puzzle_league.rules import DEFAULT_RULES, Rules
 from puzzle_league.schemas import STANDINGS, STANDINGS_COLUMNS
@@ -343,6 +343,59 @@ def live_standings(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_
     return batch.live_standings(upsert_scores(spark, tables_dir, rules), rules)
 
 
+# Chat history and what it holds
+
+
+def _history(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
+    """Each league's messages once, with their lines; several steps read them."""
+    messages = history.exported_messages(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "export_files"), rules)
+    return materialize(history.merge_chat_exports(messages))
+
+
+def merge_chat_exports(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """One chat history per league from its overlapping exports, written as a new table."""
+    messages = history.exported_messages(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "export_files"), rules)
+    merged = history.merge_chat_exports(messages).withColumn("text", history.message_text()).drop("lines")
+    return write_table(merged, f"{out_dir or new_run_dir(spark, 'history')}/messages")
+
+
+def recover_results(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every exported result with its whole sender name, posting time and repaired puzzle number."""
+    out = out_dir or new_run_dir(spark, "recovered")
+    return batch.recover_results(_t(spark, tables_dir, "chat_lines"), _history(spark, tables_dir, rules), out, rules)
+
+
+def match_player_names(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live and export names of the same person, by the results that both sources hold."""
+    return history.match_player_names(_t(spark, tables_dir, "messages"), _history(spark, tables_dir, rules), rules)
+
+
+def difficulty_adjusted_scores(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each player's mean score beside what everyone scored on the same puzzles."""
+    return fairness.difficulty_adjusted_scores(recover_results(spark, tables_dir, rules=rules))
+
+
+def combined_standings(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Weekly standings from stored scores, chat exports and the live bot together."""
+    out = out_dir or new_run_dir(spark, "combined")
+    chat = _history(spark, tables_dir, rules)
+    posted = batch.recover_results(_t(spark, tables_dir, "chat_lines"), chat, out, rules)
+    names = history.match_player_names(_t(spark, tables_dir, "messages"), chat, rules)
+    live_table = materialize(upsert_scores(spark, tables_dir, rules))
+    return batch.combined_standings(posted, live_table, names, _t(spark, tables_dir, "scores"), out, rules)
+
+
+def check_result_squares(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every export result with the guesses below it, checked against its score and hard mode."""
+    return squares.check_result_squares(_t(spark, tables_dir, "chat_lines"), rules)
+
+
 # Data quality
 
 

@@ -43,7 +43,7 @@ def rows_of(df, order=None):
 def _norm(value):
     if isinstance(value, float) and not math.isnan(value):
         return round(value, 9)
-    return value
+    return tuple(value) if isinstance(value, list) else value
 
 
 def bag(rows) -> collections.Counter:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from puzzle_league.operators import audits_sql, extract_sql, live_sql, merge_sql, panel_sql, quality_sql, reports_sql, standings_sql
+from puzzle_league.operators import audits_sql, extract_sql, history_sql, live_sql, merge_sql, panel_sql, quality_sql, reports_sql, squares_sql, standings_sql
 from puzzle_league.plans import batch_sql
 from puzzle_league.plans import table_jobs as jobs
 from puzzle_league.schemas import TABLES
@@ -13,6 +13,12 @@ from puzzle_league.schemas import TABLES
 from .conftest import bag
 
 CASES = {
+    "check_result_squares": (jobs.check_result_squares, squares_sql.CHECK_RESULT_SQUARES_SQL),
+    "merge_chat_exports": (jobs.merge_chat_exports, history_sql.MERGE_CHAT_EXPORTS_SQL),
+    "recover_results": (jobs.recover_results, history_sql.RECOVER_RESULTS_SQL),
+    "match_player_names": (jobs.match_player_names, history_sql.MATCH_PLAYER_NAMES_SQL),
+    "difficulty_adjusted_scores": (jobs.difficulty_adjusted_scores, history_sql.DIFFICULTY_ADJUSTED_SCORES_SQL),
+    "combined_standings": (jobs.combined_standings, history_sql.COMBINED_STANDINGS_SQL),
     "restate_standings": (jobs.restate_standings, batch_sql.RESTATE_STANDINGS_SQL),
     "live_standings": (jobs.live_standings, batch_sql.LIVE_STANDINGS_SQL),
     "late_results": (jobs.late_results, audits_sql.LATE_RESULTS_SQL),
