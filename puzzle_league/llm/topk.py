@@ -1,43 +1,65 @@
 """Exact top-k search by inner product, branch and bound over ball trees.
 
-Vectors are searched in shards. A shard's vectors form a ball tree, and no vector in a ball
-can score more than (query . centre) + |query| * radius. Balls that cannot reach a query's
-current k-th score are left out with all they hold; the others are searched from the highest
-bound down, which raises that score early. Every shard starts from a k-th score known
-beforehand, so shards far from a query return nothing for it.
+1. Vectors are dealt to shards of equal size. Each shard becomes a tree of balls, stored once. No
+   vector in a ball can score more than (query . centre) + |query| * radius.
+2. Queries are packed into blocks, and every block meets every shard in a task of its own. Balls
+   that cannot reach a query's current k-th score are left out with all they hold; the others are
+   searched from the highest bound down, which raises that score early.
+3. Shards are searched in waves, each with several times as many shards as all before it. A
+   wave starts from the k-th scores that the earlier ones found, so most shards have little to
+   search and return nothing for most queries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from puzzle_league.llm.vectors import matrices
+from puzzle_league.sources.storage import materialize
+
 K = 5
 SCALE = 256
-QUERY_BLOCK = 20_000
-SHARD_ROWS = 65_536
+SHARD_ROWS = 16_384
+QUERY_ROWS = 16_384
 LEAF_ROWS = 256
-FIRST_CANDIDATES = 2_000
+WAVE_GROWTH = 8
+_PACKED = "shard int, block int, dim int, query boolean, ids array<bigint>, cells binary, floors array<double>, tree array<double>"
+
+
+def _pack(cells: np.ndarray) -> bytes:
+    """Whole numbers as bytes of the narrowest type that holds them all."""
+    for kind in (np.int8, np.int16, np.int32):
+        if cells.size == 0 or (cells.min() >= np.iinfo(kind).min and cells.max() <= np.iinfo(kind).max):
+            return cells.astype(kind).tobytes()
+    return cells.tobytes()
+
 
+def _unpack(data: bytes, rows: int, dim: int) -> np.ndarray:
+    kind = {1: np.int8, 2: np.int16, 4: np.int32, 8: np.float64}[len(data) // (rows * dim)]
+    return np.frombuffer(data, dtype=kind).reshape(rows, dim).astype(np.float64)
 
-def whole_vectors(rows: pa.RecordBatch | pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By dimension: ids, and components as floor(256 * x). Null vectors and vectors that
-    hold a null, infinite or undefined component are left out."""
-    found: dict[int, tuple[list, list]] = {}
-    for vec_id, vector in zip(rows.column("vec_id").to_pylist(), rows.column("embedding"), strict=True):
-        if vec_id is None or not vector.is_valid or not len(vector.values) or vector.values.null_count:
-            continue
-        values = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
-        if np.isfinite(values).all():
-            ids, vectors = found.setdefault(len(values), ([], []))
-            ids.append(vec_id)
-            vectors.append(np.floor(SCALE * values))
-    return {dim: (np.array(ids, dtype=np.int64), np.array(vectors)) for dim, (ids, vectors) in found.items()}
+
+def _vectors(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By dimension: row numbers of `table` (embedding), and components as floor(256 * x)."""
+    found: dict[int, list] = {}
+    base = 0
+    for chunk in table.column("embedding").chunks:
+        for rows, matrix in matrices(chunk):
+            found.setdefault(matrix.shape[1], []).append((base + rows, np.floor(SCALE * matrix)))
+        base += len(chunk)
+    return {dim: tuple(map(np.concatenate, zip(*parts, strict=True))) for dim, parts in found.items()}
+
+
+def _packed_rows(rows: list[tuple]) -> pa.Table:
+    types = (pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.float64()), pa.list_(pa.float64()))
+    names = [column.split(" ")[0] for column in _PACKED.split(", ")]
+    columns = list(zip(*rows, strict=True)) or [()] * len(types)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
 class Best:
@@ -64,40 +86,58 @@ class Best:
 
 
 class BallTree:
-    """A shard's vectors, halved along the line between two far points until leaves are small."""
+    """A shard's vectors, halved along the line between two far points until leaves are small.
+    Leaves are runs of neighbouring vectors, in the order of their ids. `nodes` has a row for each
+    ball: its radius, the first and the last vector of a leaf (or 0 and 0), the number of its second
+    half (the first follows the ball itself), and its centre."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
-        self.leaves: list[np.ndarray] = []
-        self.root = self._ball(np.argsort(ids, kind="stable"))
-
-    def _ball(self, rows: np.ndarray) -> tuple:
-        own = self.vectors[rows]
-        centre = own.mean(axis=0)
-        away = np.linalg.norm(own - centre, axis=1)
-        if len(rows) <= LEAF_ROWS:
-            self.leaves.append(rows)
-            return centre, away.max(), len(self.leaves) - 1, None
-        first = own[away.argmax()]
-        second = own[np.linalg.norm(own - first, axis=1).argmax()]
-        side = np.zeros(len(rows), dtype=bool)
-        side[np.argsort(own @ (second - first), kind="stable")[:len(rows) // 2]] = True
-        return centre, away.max(), None, (self._ball(rows[side]), self._ball(rows[~side]))
+        self.radii, self.starts, self.ends, self.second = nodes[:, 0], *nodes[:, 1:4].astype(np.int64).T
+        self.centres = nodes[:, 4:]
+        self.leaves = np.flatnonzero(self.ends)
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order of the vectors in the leaves, and the nodes."""
+        nodes, order = [], []
+
+        def ball(rows: np.ndarray) -> None:
+            own = vectors[rows]
+            centre = own.mean(axis=0)
+            away = np.linalg.norm(own - centre, axis=1)
+            node = np.concatenate([[away.max(), 0, 0, 0], centre])
+            nodes.append(node)
+            if len(rows) <= LEAF_ROWS:
+                node[1] = sum(map(len, order))
+                node[2] = node[1] + len(rows)
+                order.append(rows)
+                return
+            first = own[away.argmax()]
+            second = own[np.linalg.norm(own - first, axis=1).argmax()]
+            side = np.zeros(len(rows), dtype=bool)
+            side[np.argsort(own @ (second - first), kind="stable")[:len(rows) // 2]] = True
+            ball(rows[side])
+            node[3] = len(nodes)
+            ball(rows[~side])
+
+        ball(np.argsort(ids, kind="stable"))
+        return np.concatenate(order), np.array(nodes)
 
     def search(self, best: Best) -> None:
-        bounds = np.full((len(best.ids), len(self.leaves)), -np.inf)
-        waiting = [(self.root, np.arange(len(best.ids)))]
+        bounds = np.full((len(best.ids), len(self.radii)), -np.inf)
+        waiting = [(0, np.arange(len(best.ids)))]
         while waiting:
-            (centre, radius, leaf, halves), queries = waiting.pop()
-            bound = best.vectors[queries] @ centre + best.norms[queries] * radius
+            node, queries = waiting.pop()
+            bound = best.vectors[queries] @ self.centres[node] + best.norms[queries] * self.radii[node]
             bound += 1e-9 * np.abs(bound) + 1e-3  # above any rounding of the sums
             within = bound >= best.needed[queries]
             queries, bound = queries[within], bound[within]
-            if halves is None:
-                bounds[queries, leaf] = bound
+            if self.ends[node]:
+                bounds[queries, node] = bound
             elif len(queries):
-                waiting.extend((half, queries) for half in halves)
-        order = np.argsort(-bounds, axis=1)
+                waiting.extend([(node + 1, queries), (self.second[node], queries)])
+        order = self.leaves[np.argsort(-bounds[:, self.leaves], axis=1)]
         every = np.arange(len(best.ids))
         for rank in range(len(self.leaves)):
             leaf = order[:, rank]
@@ -106,43 +146,44 @@ class BallTree:
             if not len(open_queries):
                 break
             for number in np.unique(leaf[open_queries]):
-                rows = self.leaves[number]
+                rows = slice(self.starts[number], self.ends[number])
                 best.offer(open_queries[leaf[open_queries] == number], self.ids[rows], self.vectors[rows])
 
 
-def _search(batches: Iterator[pa.RecordBatch], queries: dict[int, tuple], k: int) -> Iterator[pa.RecordBatch]:
-    def shard(parts: list[dict]) -> Iterator[pa.RecordBatch]:
-        for dim, (ids, vectors, floor) in queries.items():
-            own = [part[dim] for part in parts if dim in part]
-            if not own:
-                continue
-            best = Best(ids, vectors, k, floor)
-            BallTree(np.concatenate([p[0] for p in own]), np.concatenate([p[1] for p in own])).search(best)
-            kept = (best.scores >= floor[:, None]) & (best.scores > -np.inf)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.broadcast_to(ids[:, None], kept.shape)[kept]), pa.array(best.found[kept]),
-                 pa.array(best.scores[kept].astype(np.int64))], names=["query_id", "vec_id", "score"])
-
-    parts, rows = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), SHARD_ROWS):
-            parts.append(whole_vectors(batch.slice(start, SHARD_ROWS)))
-            rows += min(SHARD_ROWS, len(batch) - start)
-            if rows >= SHARD_ROWS:
-                yield from shard(parts)
-                parts, rows = [], 0
-    if parts:
-        yield from shard(parts)
-
-
-def _with_floor(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The queries with a score that each one's k-th best certainly reaches: the k-th best
-    among some of the queries' own vectors, which are candidates too."""
-    best = Best(ids, vectors, k)
-    unique = np.sort(np.unique(ids, return_index=True)[1])[:FIRST_CANDIDATES]
-    for start in range(0, len(ids), 1000):
-        best.offer(np.arange(start, min(start + 1000, len(ids))), ids[unique], vectors[unique])
-    return ids, vectors, best.scores[:, -1].copy()
+def _plant(key: tuple, table: pa.Table) -> pa.Table:
+    """A shard's vectors as a ball tree for each dimension."""
+    rows, ids = [], table.column("vec_id").to_numpy()
+    for dim, (own, vectors) in _vectors(table).items():
+        order, nodes = BallTree.build(ids[own], vectors)
+        rows.append((key[0].as_py(), None, dim, False, ids[own][order], _pack(vectors[order]), None, nodes.ravel()))
+    return _packed_rows(rows)
+
+
+def _gather(key: tuple, table: pa.Table) -> pa.Table:
+    """A block's queries, with the scores each one's k-th best certainly reaches."""
+    ids, floors = table.column("vec_id").to_numpy(), table.column("floor").to_numpy()
+    return _packed_rows([(None, key[0].as_py(), dim, True, ids[own], _pack(vectors), floors[own], None)
+                         for dim, (own, vectors) in _vectors(table).items()])
+
+
+def _search(table: pa.Table, k: int) -> pa.Table:
+    """One block of queries in one shard."""
+    sides: dict[bool, dict] = {True: {}, False: {}}
+    for row in table.to_batches():
+        for i in range(len(row)):
+            value = lambda name, row=row, i=i: row.column(name)[i]
+            ids, dim = value("ids").values.to_numpy(), value("dim").as_py()
+            sides[value("query").as_py()][dim] = ids, _unpack(value("cells").as_py(), len(ids), dim), value
+    found = [(np.zeros(0, dtype=np.int64),) * 3]
+    for dim, (ids, vectors, value) in sides[True].items():
+        if dim in sides[False]:
+            shard_ids, cells, shard = sides[False][dim]
+            floors = value("floors").values.to_numpy()
+            best = Best(ids, vectors, k, floors)
+            BallTree(shard_ids, cells, shard("tree").values.to_numpy().reshape(-1, dim + 4)).search(best)
+            kept = (best.scores >= floors[:, None]) & (best.scores > -np.inf)
+            found.append((np.broadcast_to(ids[:, None], kept.shape)[kept], best.found[kept], best.scores[kept].astype(np.int64)))
+    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
@@ -150,27 +191,35 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     inner product of components floor(256 * x), as (query_id, rank, vec_id, score).
 
     Equal scores go by the smaller vec_id, a query never finds its own id, and a query with
-    fewer candidates returns all. Vectors that are null, empty or hold a null or non-finite
-    component take no part, and vectors only meet queries of their own dimension. Products
-    are exact up to 2**53. Repeated queries count once; repeated candidates count each.
-
-    Queries go to the tasks in blocks of some 20,000, each block in its own pass over `vectors`.
+    fewer candidates returns all. Rows without a vec_id, and vectors that are null, empty or hold a
+    null or non-finite component, take no part, and vectors only meet queries of their own
+    dimension. Products are exact up to 2**53. Repeated queries count once; repeated candidates
+    count each.
     """
-    spark = queries.sparkSession
-    asked = queries.select("vec_id", "embedding").dropDuplicates(["vec_id"])
-    blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    found = []
-    for block in range(blocks):
-        rows = whole_vectors(asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow())
-        shared = spark.sparkContext.broadcast({dim: _with_floor(*own, k) for dim, own in rows.items()})
-        found.append(vectors.select("vec_id", "embedding").mapInArrow(
-            lambda batches, shared=shared: _search(batches, shared.value, k), "query_id bigint, vec_id bigint, score bigint"))
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
+    known = F.col("vec_id").isNotNull()
+    asked = materialize(queries.where(known).select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding").dropDuplicates(["vec_id"]))
+    blocks = max(1, math.ceil(asked.count() / QUERY_ROWS))
+    shards = max(1, math.ceil(vectors.count() / SHARD_ROWS))
+    dealt = vectors.where(known).select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding",
+                                        F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
+    trees = materialize(dealt.groupBy("shard").applyInArrow(_plant, _PACKED))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    best, first = None, 0
+    while first < shards:
+        last = min(shards, max(1, first * WAVE_GROWTH)) - 1
+        floored = asked.withColumn("floor", F.lit(float("-inf")))
+        if best is not None:
+            floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
+            floored = asked.join(floors, "vec_id", "left").fillna(float("-inf"), ["floor"])
+        packed = floored.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).applyInArrow(_gather, _PACKED)
+        packed = packed.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        wave = trees.where(F.col("shard").between(first, last)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        found = wave.unionByName(packed).groupBy("shard", "block").applyInArrow(
+            lambda table: _search(table, k), "query_id bigint, vec_id bigint, score bigint")
+        every = found if best is None else best.drop("rank").unionByName(found)
+        best = materialize(every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+        first = last + 1
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

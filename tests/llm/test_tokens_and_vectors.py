@@ -33,7 +33,9 @@ def test_round_trip_equals_the_library(spark):
 
 
 def test_top_k_with_ties_nulls_and_odd_vectors(spark, monkeypatch):
-    monkeypatch.setattr(topk, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 20)
+    monkeypatch.setattr(topk, "SHARD_ROWS", 70)
+    monkeypatch.setattr(topk, "LEAF_ROWS", 16)
     rng = np.random.default_rng(1)
     vectors = {i: (rng.normal(size=4) if i % 3 else np.ones(4)).tolist() for i in range(1500)}
     odd = [(2000, None), (2001, []), (2002, [1.0, None, 2.0, 3.0]), (2003, [float("nan")] * 4), (2004, [1.0, 2.0])]
@@ -46,3 +48,4 @@ def test_top_k_with_ties_nulls_and_odd_vectors(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(1500), -scores)) if i != query][:5]
         expected += [(query, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
     assert got == expected
+    assert topk.top_k(rows, rows.limit(0)).collect() == topk.top_k(rows.limit(0), rows).collect() == []
