@@ -17,6 +17,7 @@ from puzzle_league.sources.storage import materialize, new_run_dir, write_table
 
 SHARD_BYTES = 128 << 20
 FILE_BYTES = 16 << 20
+WRITER_BYTES = 64 << 20
 SPARE_BITS = 4
 HASH_BITS = 60
 
@@ -25,13 +26,8 @@ def _prefix(bits: int) -> F.Column:
     return F.shiftrightunsigned("hash", HASH_BITS - bits)
 
 
-def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """`docs` (doc_id, text and any others) as the struct `row`, with n_bytes, its shard (the
-    bits of the hash prefix, `-` for the empty prefix) and shard_bytes, the shard's total.
-
-    A shard holds at most `limit` bytes of text, unless a single text, or rows that repeat
-    both doc_id and text, are larger. A null text has no bytes.
-    """
+def _assigned(docs: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """The rows of `assign_shards`, and the bytes of all texts."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
     row_hash = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("hash")
     sized = materialize(docs.select(size, row_hash))
@@ -59,15 +55,26 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         waiting = materialize(waiting.withColumn("cell", _prefix(bits)).join(directory, "cell", "left_anti").select("n_bytes", "hash"))
         depth, bits = bits + 1, min(HASH_BITS, bits + 8)
     name = F.when(F.col("shard.depth") == 0, "-").otherwise(F.expr("lpad(bin(shard.prefix), shard.depth, '0')"))
-    return rows.select("row", "n_bytes", name.alias("shard"), "shard.shard_bytes")
+    return rows.select("row", "n_bytes", name.alias("shard"), "shard.shard_bytes"), total
+
+
+def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+    """`docs` (doc_id, text and any others) as the struct `row`, with n_bytes, its shard (the
+    bits of the hash prefix, `-` for the empty prefix) and shard_bytes, the shard's total.
+
+    A shard holds at most `limit` bytes of text, unless a single text, or rows that repeat
+    both doc_id and text, are larger. A null text has no bytes.
+    """
+    return _assigned(docs, limit)[0]
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Store every shard of `docs` in its own folder `shard=<name>` of the new `folder`, and
     return the stored rows, as `assign_shards` describes them. A shard has a file for about
-    every `FILE_BYTES` of text, and its files are written by different tasks."""
-    placed = assign_shards(docs, limit)
-    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every `FILE_BYTES` of text, and its files are written by different tasks, whose number grows
+    with the corpus."""
+    placed, total = _assigned(docs, limit)
+    width = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // WRITER_BYTES)
     file = F.pmod(F.xxhash64("row.doc_id"), F.greatest(F.ceil(F.col("shard_bytes") / FILE_BYTES), F.lit(1)))
     return write_table(placed.repartition(width, "shard", file), folder, partition_by=("shard",))
 
