@@ -125,8 +125,9 @@ def remove_spans(hits: DataFrame) -> DataFrame:
 
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """`docs` without the rows that repeat a test window; all columns stay. The other
-    columns travel in one struct beside the text, so their names cannot clash with the scan's."""
+    """`docs` without the rows that repeat a test window; all columns stay. Null and empty texts
+    repeat none, and repeated rows stay or go together. The other columns travel in one struct
+    beside the text, so their names cannot clash with the scan's."""
     row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     clean = benchmark_hits(docs.select(row.alias("doc_id"), "text"), benchmark, window).where(F.size("items") == 0)
     return clean.select(*[F.col("text") if c == "text" else F.col("doc_id").getField(c).alias(c) for c in docs.columns])

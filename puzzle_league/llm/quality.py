@@ -210,7 +210,8 @@ def fitted_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
-    """`docs` without the rows that score below `accepted`; all columns stay."""
+    """`docs` without the rows that score below `accepted`; all columns stay. A null or empty text
+    has a score like any other, and repeated rows stay or go together."""
     good = fitted_model(docs, labels).score(docs).where(F.col("score") >= accepted)
     return good.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 

@@ -131,7 +131,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + PROVIDE
 
 
 def remove_documents(docs: DataFrame) -> DataFrame:
-    """`docs` without the rows that hold a secret; all columns stay."""
+    """`docs` without the rows that hold a secret; all columns stay. Null and empty texts hold
+    none, and repeated rows stay or go together."""
     return find_secrets(docs).where(F.size("secrets") == 0).select("row.*")
 
 

@@ -12,6 +12,7 @@ Surrogates grow with the number of draws, so there are enough for any number of
 from __future__ import annotations
 
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,8 @@ ENDINGS = {
 NAME_KINDS = ("family", "female", "male")
 
 # IPv4 addresses cannot grow. After so many draws, the surrogate is an IPv6 address.
-IPV4_DRAWS = 8
+# So many draws fail for an address only when nearly all addresses are taken.
+IPV4_DRAWS = 64
 
 
 def _kind(match: Column) -> Column:
@@ -180,7 +182,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                        F.coalesce(F.size("found"), F.lit(0)).cast("bigint").alias("n_replaced"))
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "change this key for every release") -> DataFrame:
-    """Every document's text with surrogates for personal data, and how many were replaced."""
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many were replaced. Whoever
+    knows the key can test which surrogate a guessed name has. So each run draws its own, unless
+    surrogates are to stay the same between runs and a `key` is given."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return replace_personal_data(docs, key).select("row.doc_id", "text", "n_replaced")
+    return replace_personal_data(docs, key or token_hex(32)).select("row.doc_id", "text", "n_replaced")
