@@ -9,7 +9,12 @@
    only classes of still different components are compared, those outside the key's
    largest component with all others. So no group is expanded into all its pairs, and every
    candidate pair is either compared or already known to be connected.
-3. A candidate pair is dropped when its sketches, or like bitmaps of the whole sets, differ
+3. Where very many texts of a key are alike but not linked, such as letters from one form,
+   comparing all of them would grow with the square of their number. Their shingles are put in
+   one order, those of a sample letter last. Two sets that are similar enough then share one of
+   their first shingles, and letters that share only the form have none in common there. Texts
+   whose first shingles are still those of many others are compared key by key as before.
+4. A candidate pair is dropped when its sketches, or like bitmaps of the whole sets, differ
    too much for the wanted similarity. The rest are confirmed on both full shingle sets.
 
 With 32 bands of 6 values, a pair at similarity 0.85 shares no key once in four million, and
@@ -38,6 +43,10 @@ SKETCH_BITS = 64 * SKETCH_LONGS
 # So many keys' smallest classes are compared with each class first. This orders the work only:
 # whatever stays unconnected is compared in full afterwards.
 FIRST_HEADS = 4
+# A band key is crowded when so many of its classes are outside its largest component, and a
+# shingle is busy when so many texts of a crowd start with it. Both only choose how pairs are found.
+CROWD, BUSY = 500, 32
+SALTS = 32
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, BANDS * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,10 +166,79 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         lambda batches: _confirm(batches, percent), pairs.select("a", "b").schema))
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def _crossing(split: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of one band key but different components whose sketches are close."""
+    side = lambda x: split.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "sketch", "component")],
+                                  (F.col("component") == F.col("main")).alias(f"main_{x}"))
+    return (side("a").where("not main_a").join(side("b"), "band")
+            .where("component_a != component_b and (main_b or doc_id_a < doc_id_b)").where(_near_sketches(percent))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+
+
+def _first_shingles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Each text's first shingles, those that the sample text lacks before those it has. A set of
+    n shingles shares one of its first n - percent * n / 100 + 1 with every similar enough set."""
+    for batch in batches:
+        for samples in text_slices(batch, "sample"):
+            known, known_bounds = shingle_sets(samples)
+            at = 0
+            for texts in text_slices(samples.rows):
+                hashes, bounds = shingle_sets(texts)
+                first = []
+                for i in range(len(texts)):
+                    own = hashes[bounds[i]:bounds[i + 1]]
+                    old = np.isin(own, known[known_bounds[at]:known_bounds[at + 1]], assume_unique=True)
+                    first.append(np.concatenate([own[~old], own[old]])[:len(own) + 1 + -len(own) * percent // 100])
+                    at += 1
+                ends = np.cumsum([0, *map(len, first)])
+                shingles = pa.array(np.concatenate(first).view(np.int64), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [*(texts.rows.column(c) for c in ("crowd", "doc_id", "component")), pa.array(np.diff(bounds), pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), shingles)],
+                    names=["crowd", "doc_id", "component", "n", "first"])
+
+
+def _crowd_pairs(crowded: DataFrame, texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b) among the classes of crowded keys (band, doc_id, component), and
+    the classes (doc_id, early) that must be compared key by key as well: those that have a busy
+    shingle among their first. `early` tells whether a larger set may meet them there.
+
+    Keys that share a class form one crowd, so each class has one order of shingles. Sets of n
+    and m shingles are similar enough when they share s = percent * (n + m) / (100 + percent).
+    The first one they share then has at least s - 1 others after it in both."""
+    heads = crowded.groupBy("band").agg(F.min("doc_id").alias("head"))
+    headed = crowded.join(heads, "band").groupBy("doc_id", "component").agg(
+        F.min("head").alias("a"), F.collect_set("head").alias("heads"))
+    joined = connected_components(headed.select("a", F.explode("heads").alias("b")))
+    crowds = headed.join(joined.select(F.col("id").alias("a"), F.col("component").alias("crowd")), "a", "left").select(
+        F.coalesce("crowd", "a").alias("crowd"), "doc_id", "component", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
+    samples = (texts.join(crowds.select(F.col("crowd").alias("doc_id")).distinct(), "doc_id")
+               .select(F.col("doc_id").alias("crowd"), F.col("text").alias("sample"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")))
+    rows = crowds.join(texts, "doc_id").join(samples, ["crowd", "salt"]).select("crowd", "doc_id", "component", "text", "sample")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    first = materialize(rows.mapInArrow(
+        lambda batches: _first_shingles(batches, percent),
+        f"crowd {id_type}, doc_id {id_type}, component {id_type}, n bigint, first array<bigint>"))
+
+    each = first.select("crowd", "doc_id", "component", "n", F.posexplode("first").alias("at", "shingle"))
+    shared = each.groupBy("crowd", "shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    met = materialize(each.join(shared, ["crowd", "shingle"])
+                      .withColumn("early", F.expr(f"(n - at) * {100 + percent} >= {2 * percent} * n")))
+    side = lambda x: met.where(f"texts <= {BUSY}").select(
+        "crowd", "shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "n", "at", "early")])
+    enough = f"{percent} * (n_a + n_b) <= {100 + percent} * least(n_a - at_a, n_b - at_b)"
+    pairs = (side("a").where("early_a").join(side("b"), ["crowd", "shingle"])
+             .where("component_a != component_b and n_a <= n_b").where(enough)
+             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
+    return pairs, met.where(f"texts > {BUSY}").groupBy("doc_id").agg(F.max("early").alias("early"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, crowd: int = CROWD) -> DataFrame:
     """Per doc_id of `docs` (doc_id, text): n_shingles, component_id (the smallest doc_id
     reachable over links of similarity `percent` / 100 or more) and kept (whether that is
-    the document itself).
+    the document itself). `crowd` sets from how many unlinked texts of a key on the first
+    shingles are compared before the texts; results do not depend on it.
 
     Documents without words or text are linked with nothing. Rows that repeat a doc_id give
     a row each, all in one component. Rows without a doc_id are their own, with a null
@@ -190,15 +268,17 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    split = materialize(placed.join(main.where("parts > 1").select("band", "main.component"
-                                                                  ).withColumnRenamed("component", "main"), "band")
-                        .join(sketches, "doc_id"))
-    side = lambda x: split.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "sketch", "component")],
-                                  (F.col("component") == F.col("main")).alias(f"main_{x}"))
-    crossing = (side("a").where("not main_a").join(side("b"), "band")
-                .where("component_a != component_b and (main_b or doc_id_a < doc_id_b)").where(_near_sketches(percent))
-                .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+    main = (sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+            .select("band", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n") > crowd).alias("crowded")))
+    split = materialize(placed.join(main, "band").join(sketches, "doc_id"))
+    crowded = split.where("crowded")
+    if crowded.isEmpty():
+        crossing = _crossing(split, percent)
+    else:
+        first, busy = _crowd_pairs(crowded.select("band", "doc_id", "component"), texts, percent)
+        left = materialize(crowded.join(busy, "doc_id"))
+        left = left.join(left.where("early").select("band").distinct(), "band", "left_semi").select(*split.columns)
+        crossing = _crossing(split.where("not crowded").union(left), percent).union(_alike(first, sketches, percent)).distinct()
     links = links.union(_links(crossing, texts, percent))
 
     component = connected_components(links).select(F.col("id").alias("class_id"), "component")

@@ -74,8 +74,8 @@ def test_benchmark_hits(spark, docs, texts):
     assert {r.doc_id: r.text for r in clean.collect()} == {d: texts[d] or "" for d in texts if not expected[d][1]}
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicates(docs, texts, percent):
+def linked_groups(texts, percent):
+    """Per document: how many shingles it has, its component and whether it is kept."""
     sets = {}
     for doc, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
@@ -89,8 +89,32 @@ def test_near_duplicates(docs, texts, percent):
             low = min(component[a], component[b])
             changed |= component[a] != low or component[b] != low
             component[a] = component[b] = low
-    got = {r.doc_id: r[1:] for r in near_dedup.near_duplicates(docs, percent).collect()}
-    assert got == {d: (len(sets[d]), component[d], component[d] == d) for d in texts}
+    return {d: (len(sets[d]), component[d], component[d] == d) for d in texts}
+
+
+@pytest.mark.parametrize(("percent", "crowd"), [(80, near_dedup.CROWD), (85, near_dedup.CROWD), (85, 0)])
+def test_near_duplicates(docs, texts, percent, crowd):
+    got = {r.doc_id: r[1:] for r in near_dedup.near_duplicates(docs, percent, crowd).collect()}
+    assert got == linked_groups(texts, percent)
+
+
+@pytest.mark.parametrize("busy", [0, 3, near_dedup.BUSY])
+def test_near_duplicates_among_letters_from_one_form(spark, monkeypatch, busy):
+    """Made-up letters around the threshold, of several lengths; some share more than the form."""
+    monkeypatch.setattr(near_dedup, "BUSY", busy)
+    pick = random.Random(busy)
+    form = [f"f{i}" for i in range(100)]
+    letters = {}
+    for doc in range(240):
+        words = form + [f"g{doc % 40}x{i}" for i in range(pick.choice([0, 8, 20]))]
+        words += [f"d{doc}x{i}" for i in range(pick.choice([4, 9, 12, 16, 30]))]
+        if doc % 3 == 0:
+            words[pick.randrange(100)] = f"other{doc}"
+        letters[doc] = " ".join(words)
+    expected = linked_groups(letters, 85)
+    assert 20 < sum(kept for *_, kept in expected.values()) < 220
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(letters.items()), SHAPE), 85, crowd=20)
+    assert {r.doc_id: r[1:] for r in got.collect()} == expected
 
 
 def test_repeated_passages(docs, texts):
