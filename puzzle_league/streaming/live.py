@@ -12,15 +12,17 @@ that batch is its first one. Update mode hands those rows to a foreachBatch sink
     to `rejects/batch_id=<n>`;
   * optionally writes the live score table's change of this micro-batch: the last
     result per (league_id, player, puzzle), as posted and stamped with its UTC day, to
-    `live/delta/batch_id=<n>`; after every `compact_every` such changes the whole table is
-    also written as `live/snapshot=<n>`;
+    `live/delta/batch_id=<n>`; with the first such change, and after every `compact_every`
+    further ones, the whole table is also written as `live/snapshot=<n>`, its leagues dealt
+    over `buckets` folders;
   * optionally writes the medal reports of the leagues that changed to
     `reports/batch_id=<n>`.
 
 The live table is the latest complete snapshot (or the initial table) with the later
 deltas applied, the last write by (received_at, seq) winning, so a micro-batch writes
 in proportion to its own results. Snapshots keep (received_at, seq) of every row, so the
-table is the same whenever they are written. The reports aggregate only the changed leagues.
+table is the same whenever they are written. The reports aggregate only the changed leagues
+and read only the snapshot folders that hold them.
 Every write of micro-batch n goes to a folder named by n and is overwritten on retry, so
 a retried or resumed batch gives the same files. The deduplication state grows with the
 distinct messages, as the bot's set of processed messages does.
@@ -30,7 +32,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,6 +59,7 @@ class LiveJob:
     live_table  initial live score table (parquet), or None to keep no table
     leagues     league list (parquet) for the medal reports, or None for no reports
     compact_every  changes between full snapshots of the live table
+    buckets     folders of a snapshot; raise it with the number of leagues, but keep it for a job
     """
 
     source: str
@@ -66,6 +69,7 @@ class LiveJob:
     leagues: str | None = None
     max_files_per_trigger: int | None = None
     compact_every: int = 100
+    buckets: int = 64
 
 
 def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,20 +116,35 @@ def _changes(spark: SparkSession, job: LiveJob, after: int, upto: int | None) ->
     return [v for v in found if upto is None or v <= upto]
 
 
+def _bucket(job: LiveJob) -> Column:
+    return F.pmod(F.xxhash64("league_id"), F.lit(job.buckets)).cast("int")
+
+
+def _write_snapshot(state: DataFrame, job: LiveJob, batch_id: int) -> None:
+    """Write the whole table by bucket. Rebalancing gives small buckets to one task and splits
+    a large one, such as that of a very large league, over several."""
+    rows = state.withColumn("bucket", _bucket(job)).hint("rebalance", "bucket")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{job.out_dir}/live/snapshot={batch_id}")
+
+
 def live_state(spark: SparkSession, job: LiveJob, upto: int | None = None, leagues: DataFrame | None = None) -> DataFrame:
     """The live score table after micro-batch `upto` (after all of them when None), with the
     received_at and seq of each row's last write (NULL for rows of the initial table): the
     latest snapshot before `upto`, or the initial table, with the later changes applied.
-    With `leagues`, only their rows."""
+    With `leagues`, only their rows, read from their buckets; at most `job.buckets` numbers
+    are collected to name those."""
     base = _snapshot(spark, job, upto)
     changes = [f"{job.out_dir}/live/delta/batch_id={v}" for v in _changes(spark, job, base, upto)]
     if base >= 0:
-        rows = spark.read.schema(DELTA_SCHEMA).parquet(f"{job.out_dir}/live/snapshot={base}", *changes)
+        rows = spark.read.schema(f"{DELTA_SCHEMA}, bucket int").parquet(f"{job.out_dir}/live/snapshot={base}")
+        if leagues is not None:
+            rows = rows.where(F.col("bucket").isin([r[0] for r in leagues.select(_bucket(job)).distinct().collect()]))
+        rows = rows.drop("bucket")
     else:
         rows = spark.read.schema(LIVE_SCORES).parquet(job.live_table).selectExpr(
             "*", "cast(null as timestamp_ntz) as received_at", "cast(null as bigint) as seq")
-        if changes:
-            rows = rows.unionByName(spark.read.schema(DELTA_SCHEMA).parquet(*changes))
+    if changes:
+        rows = rows.unionByName(spark.read.schema(DELTA_SCHEMA).parquet(*changes))
     if leagues is not None:
         rows = rows.join(leagues, "league_id", "left_semi")
     last = F.max_by(F.struct("score", "saved_on", "received_at", "seq"), F.struct("received_at", "seq"))
@@ -167,8 +186,9 @@ def _batch_writer(job: LiveJob, rules: Rules):
             )
             delta.write.mode("overwrite").parquet(f"{job.out_dir}/live/delta/batch_id={batch_id}")
             # Built from older snapshots only: a retried batch never reads the snapshot it is rewriting.
-            if len(_changes(spark, job, _snapshot(spark, job, batch_id), batch_id)) >= job.compact_every:
-                live_state(spark, job, batch_id).write.mode("overwrite").parquet(f"{job.out_dir}/live/snapshot={batch_id}")
+            older = _snapshot(spark, job, batch_id)
+            if older < 0 or len(_changes(spark, job, older, batch_id)) >= job.compact_every:
+                _write_snapshot(live_state(spark, job, batch_id), job, batch_id)
             if job.leagues is None:
                 return
             changed = saved.select("league_id").distinct()

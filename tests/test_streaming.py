@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 from puzzle_league.operators import live, reports
@@ -10,6 +11,7 @@ from puzzle_league.schemas import LEAGUES, LIVE_SCORES, MESSAGES
 from puzzle_league.streaming.live import (
     LiveJob,
     latest_live_table,
+    live_state,
     read_final_reports,
     read_first_deliveries,
     read_results,
@@ -72,7 +74,12 @@ def test_live_stream_equals_batch(spark):
     assert bag(rows_of(read_final_reports(spark, job))) == bag(rows_of(expected_reports))
     emitted = spark.read.parquet(f"{job.out_dir}/reports")
     assert emitted.select("league_id").distinct().count() == 2
-    assert spark.read.parquet(f"{job.out_dir}/live/snapshot=1").count() > 0
+    for batch in (0, 2):
+        assert spark.read.parquet(f"{job.out_dir}/live/snapshot={batch}").count() > 0
+    one = spark.createDataFrame([(1,)], "league_id long")
+    state = live_state(spark, job, leagues=one)
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", state._jdf.queryExecution().toString())
+    assert bag(rows_of(state.drop("received_at", "seq"))) == bag(rows_of(expected_table.where("league_id = 1")))
 
 
 def test_table_does_not_depend_on_snapshots(spark):
