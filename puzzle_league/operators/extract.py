@@ -25,7 +25,7 @@ from puzzle_league.functions.text import (
     ustrip,
 )
 from puzzle_league.rules import DEFAULT_RULES, Rules
-from puzzle_league.sources.storage import new_run_dir, write_table
+from puzzle_league.sources.storage import new_scratch_dir, write_table
 
 MISSING_PLAYER = "None"
 
@@ -51,7 +51,7 @@ def _file_key(lines: DataFrame, rules: Rules) -> DataFrame:
 def write_marked(rows: DataFrame) -> DataFrame:
     """`rows` written to the shared folder: the steps after it read them more than once, and
     the chat text is scanned only once."""
-    return write_table(rows, new_run_dir(rows.sparkSession, "marked-lines"))
+    return write_table(rows, new_scratch_dir(rows.sparkSession, "marked-lines"))
 
 
 def fill_headers(marked: DataFrame, rules: Rules) -> DataFrame:

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from puzzle_league.sources.storage import new_run_dir, write_table
+from puzzle_league.sources.storage import new_scratch_dir, write_table
 
 BOM = "\ufeff"
 BOM_BYTES = 3
@@ -45,7 +45,7 @@ def read_chat_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
         )
     )
     # Written once, so that both steps below see the same splits and scan positions.
-    raw = write_table(raw, new_run_dir(spark, "scanned-lines"))
+    raw = write_table(raw, new_scratch_dir(spark, "scanned-lines"))
     # First position, lines and bytes per split, then the lines in the earlier splits of the file.
     blocks = raw.groupBy("_file", "_block").agg(
         F.min("_scan_pos").alias("_first"),

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 PACKAGE_FOLDER = "puzzle_league"
 FILE_ROWS = 1_000_000
 
+_scratch: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: the session's checkpoint directory."""
@@ -40,6 +42,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def new_scratch_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for rows that only later steps of `job` read; see `remove_scratch`."""
+    folder = new_run_dir(spark, job)
+    _scratch.append(folder)
+    return folder
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders this process has made so far, and return their number.
+    Call it once results are written: DataFrames that still read the folders fail afterwards."""
+    removed = 0
+    while _scratch:
+        fs, jpath = _fs(spark, _scratch[-1])
+        removed += bool(fs.delete(jpath, True))
+        _scratch.pop()
+    return removed
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared checkpoint folder and return it read from there.
     Later plans that use it in several branches then scan it instead of recomputing it,

@@ -93,3 +93,16 @@ def test_runs_write_under_the_shared_folder(spark):
     assert shared == spark.sparkContext.getCheckpointDir().rstrip("/")
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first.startswith(shared + "/") and second.startswith(shared + "/") and first != second
+
+
+def test_scratch_folders_are_removed_on_request(spark):
+    from puzzle_league.operators.extract import attribute_senders
+    from puzzle_league.schemas import CHAT_LINES
+    from puzzle_league.sources.storage import new_run_dir, path_exists, remove_scratch, write_table
+
+    remove_scratch(spark)
+    result = f"{new_run_dir(spark, 'kept')}/senders"
+    lines = spark.createDataFrame([(1, "a.txt", 1, "1/26/26, 7:28 AM - Noor: hi")], CHAT_LINES)
+    kept = write_table(attribute_senders(lines), result)
+    assert remove_scratch(spark) == 1 and remove_scratch(spark) == 0
+    assert path_exists(spark, result) and rows_of(kept) == [(1, "a.txt", 1, "Noor")]
