@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puzzle_league.llm.words import mix, powers, text_slices
-from puzzle_league.sources.storage import new_run_dir, write_table
+from puzzle_league.sources.storage import new_scratch_dir, write_table
 
 WINDOW_BYTES = 50
 DIGIT_BYTES = 20
@@ -229,7 +229,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     own text stay, and so do those of rows with the same doc_id. Null and empty texts, and
     texts under 50 bytes, keep all they have. Other columns are ignored.
     """
-    folder = new_run_dir(docs.sparkSession, "repeated_passages")
+    folder = new_scratch_dir(docs.sparkSession, "repeated_passages")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(RANGES, math.ceil(size / RANGE_BYTES))
     blocks = write_table(docs.select("doc_id", "text").mapInArrow(_to_blocks, _PARTS), f"{folder}/blocks")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puzzle_league.sources.storage import materialize, new_run_dir, write_table
+from puzzle_league.sources.storage import materialize, new_run_dir, new_scratch_dir, write_table
 
 SHARD_BYTES = 128 << 20
 FILE_BYTES = 16 << 20
@@ -32,7 +32,7 @@ def _assigned(docs: DataFrame, limit: int) -> tuple[DataFrame, int]:
     row_hash = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("hash")
     sized = materialize(docs.select(size, row_hash))
     total = sized.agg(F.sum("n_bytes")).first()[0] or 0
-    folder = new_run_dir(docs.sparkSession, "shard_directory")
+    folder = new_scratch_dir(docs.sparkSession, "shard_directory")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), size, row_hash, F.lit(None).alias("shard"))
     waiting, depth, bits = sized, 0, min(HASH_BITS, (total // limit).bit_length() + SPARE_BITS)
     while True:
