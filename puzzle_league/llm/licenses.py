@@ -46,6 +46,9 @@ NOTICES = {
     "gnu lesser general public license as published by the free software foundation": "lgpl",
     "gnu affero general public license as published by the free software foundation": "agpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "permission is granted to anyone to use this software for any purpose including commercial applications": "zlib",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",

@@ -158,6 +158,17 @@ def test_license_notices_over_several_lines(spark):
     assert got == {1: [("mit", 1.0)], 2: [("bsd", 1.0)], 3: [("long", 1.0)], 4: []}
 
 
+@pytest.mark.parametrize(("notice", "label"), [
+    ("Redistributions of source code must retain the above copyright\n   notice, this list of conditions and the following disclaimer.", "bsd"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that", "isc"),
+    ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it", "zlib"),
+])
+def test_license_notices_of_further_licenses(spark, notice, label):
+    rows = [(1, f"Copyright 2020 Foo\n\n{notice}\n"), (2, "Permission to use this software is not granted for any purpose.")]
+    got = {r.doc_id: {n.label for n in r.notices} for r in licenses.find_licenses(spark.createDataFrame(rows, SHAPE)).collect()}
+    assert got == {1: {label}, 2: set()}
+
+
 def test_secrets(spark):
     """The credentials are invented."""
     assign = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
