@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from puzzle_league.llm import decontaminate, licenses, near_dedup, quality, repeats, secrets, sharding, surrogates
@@ -117,7 +118,21 @@ def test_near_duplicates_among_letters_from_one_form(spark, monkeypatch, busy):
     assert {r.doc_id: r[1:] for r in got.collect()} == expected
 
 
-def test_repeated_passages(docs, texts):
+def test_windows_sort_by_their_bytes():
+    """Made-up strings that differ in any of their bytes, or in none."""
+    pick = random.Random(5)
+    strings = [bytearray(b"a" * repeats.WINDOW_BYTES) for _ in range(400)]
+    for string in strings[100:]:
+        string[pick.randrange(repeats.WINDOW_BYTES)] = pick.choice(b"\x00b\xff")
+    pick.shuffle(strings)
+    order, new = repeats.sort_windows(np.frombuffer(b"".join(strings), dtype=np.uint8), np.arange(400) * repeats.WINDOW_BYTES)
+    ordered = [bytes(strings[i]) for i in order]
+    assert ordered == sorted(map(bytes, strings))
+    assert new.tolist() == [i == 0 or ordered[i] != ordered[i - 1] for i in range(400)]
+
+
+@pytest.mark.parametrize("busy_runs", [0, 2, repeats.BUSY_RUNS])
+def test_repeated_passages(docs, texts, busy_runs):
     first = {}
     for doc in sorted(texts):
         data = (texts[doc] or "").encode()
@@ -131,7 +146,7 @@ def test_repeated_passages(docs, texts):
                 gone.update(range(max(i, done), i + 50))
                 done = i + 50
         expected[doc] = (len(data), len(gone), sum(i - 1 not in gone for i in gone), sha(bytes(c for i, c in enumerate(data) if i not in gone)))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, sha(bytes(r.kept))) for r in repeats.remove_repeats(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, sha(bytes(r.kept))) for r in repeats.remove_repeats(docs, busy_runs).collect()}
     assert got == expected
 
 
