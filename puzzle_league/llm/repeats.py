@@ -32,8 +32,9 @@ from puzzle_league.sources.storage import new_scratch_dir, write_table
 
 WINDOW_BYTES = 50
 FILED_BYTES = 20
-RANGES, RANGE_BYTES = 256, 32 << 20
+RANGES, RANGE_BYTES = 256, 16 << 20
 BUSY_RUNS = 1 << 16
+SORTED_AT_ONCE = 1 << 19
 
 # One code per byte value, to hash strings.
 _CODES = np.random.default_rng(31).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,9 +88,13 @@ def _new(*sorted_columns: np.ndarray) -> np.ndarray:
 
 
 def _count_up(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of every start, `counts` of each."""
-    ends = np.cumsum(counts)
-    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+    """The numbers start, start + 1, ... of every start, `counts` (at least one) of each."""
+    if not len(starts):
+        return starts
+    last = starts + counts - 1
+    steps = np.ones(counts.sum(), dtype=np.int32 if last.max() < 2**31 else np.int64)
+    steps[np.cumsum(counts) - counts] = np.append(starts[:1], starts[1:] - last[:-1])
+    return np.cumsum(steps, out=steps, dtype=steps.dtype)
 
 
 def sort_windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,16 +140,33 @@ def _count_range(table: pa.Table, busy_runs: int) -> pa.Table:
     return _answer(table, states, [len(part[0]) for part in parts])
 
 
+def repeats_earlier(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which windows an earlier document holds, given each window's run and each run's document.
+    The two leading bytes cut the windows into parts, which are sorted one after another."""
+    lead = np.ndarray(len(data) - 1, dtype=">u2", buffer=data, strides=(1,))[starts].astype(np.uint16)
+    order, ends = np.argsort(lead, kind="stable"), np.unique(np.cumsum(np.bincount(lead)))
+    repeated, begin = np.empty(len(starts), dtype=bool), 0
+    while begin < len(order):
+        fits, least = np.searchsorted(ends, [begin + SORTED_AT_ONCE, begin], "right")
+        end = int(ends[max(fits - 1, least)])
+        part = order[begin:end]
+        part_docs = docs[owners[part]]
+        earliest, strings = _earliest(part_docs, *sort_windows(data, starts[part]))
+        repeated[part] = part_docs > earliest[strings]
+        begin = end
+    return repeated
+
+
 def _sort_range(table: pa.Table) -> pa.Table:
     """Which windows of a range an earlier document holds."""
     parts = [_unpack(head, np.uint32, np.int64) for head in table.column("head").to_pylist()]
     counts, docs = (np.concatenate(column) for column in zip(*parts, strict=True))
     sizes = [int(part[0].sum()) + (WINDOW_BYTES - 1) * len(part[0]) for part in parts]
     data = np.concatenate([_unpack_text(text, size) for text, size in zip(table.column("data").to_pylist(), sizes, strict=True)])
-    lengths = counts.astype(np.int64) + WINDOW_BYTES - 1
-    starts, docs = _count_up(np.cumsum(lengths) - lengths, counts.astype(np.int64)), np.repeat(docs, counts)
-    earliest, strings = _earliest(docs, *sort_windows(data, starts))
-    return _answer(table, (docs > earliest[strings]).view(np.uint8), [int(part[0].sum()) for part in parts])
+    counts = counts.astype(np.int64)
+    lengths = counts + WINDOW_BYTES - 1
+    starts, owners = _count_up(np.cumsum(lengths) - lengths, counts), np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    return _answer(table, repeats_earlier(data, starts, owners, docs).view(np.uint8), [int(part[0].sum()) for part in parts])
 
 
 def _answer(table: pa.Table, states: np.ndarray, counts: list[int]) -> pa.Table:
@@ -176,7 +198,8 @@ class Block:
         same = whole[1:] & whole[:-1] & (filed[1:] == filed[:-1])
         first = np.flatnonzero(whole & ~np.concatenate([[False], same])[:count])
         counts = np.flatnonzero(whole & ~np.concatenate([same, [False]])[:count]) - first + 1
-        keys = self._range(filed[first]) << np.uint64(32) | filed[first] & np.uint64(2**32 - 1)
+        filed = mix(filed[first])  # the smallest hashes are all low; mixed again, they fill the ranges evenly
+        keys = self._range(filed) << np.uint64(32) | filed & np.uint64(2**32 - 1)
         texts, docs = self._hashes(first, counts + WINDOW_BYTES - 1), self.ids[self.owner[first]]
         order = np.lexsort((docs, texts, counts, keys))
         self.first, self.counts, self.docs, self.keys = first[order], counts[order], docs[order], keys[order]

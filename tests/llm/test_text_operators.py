@@ -131,6 +131,21 @@ def test_windows_sort_by_their_bytes():
     assert new.tolist() == [i == 0 or ordered[i] != ordered[i - 1] for i in range(400)]
 
 
+@pytest.mark.parametrize("at_once", [1, 50, repeats.SORTED_AT_ONCE])
+def test_windows_sorted_in_parts(monkeypatch, at_once):
+    """Made-up text of few letters, in which strings of 50 bytes repeat."""
+    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", at_once)
+    pick = random.Random(6)
+    passages = [bytes(pick.choices(b"ab ", k=70)) for _ in range(4)]
+    text = b"".join(pick.choices(passages, k=40))
+    starts, docs = np.arange(len(text) - 49), np.array([pick.randrange(9) for _ in text])
+    first = {}
+    for i in starts:
+        first[text[i:i + 50]] = min(docs[i], first.get(text[i:i + 50], 9))
+    found = repeats.repeats_earlier(np.frombuffer(text, dtype=np.uint8), starts, starts, docs)
+    assert found.tolist() == [docs[i] > first[text[i:i + 50]] for i in starts]
+
+
 @pytest.mark.parametrize("busy_runs", [0, 2, repeats.BUSY_RUNS])
 def test_repeated_passages(docs, texts, busy_runs):
     first = {}
