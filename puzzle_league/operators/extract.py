@@ -29,6 +29,10 @@ from puzzle_league.sources.storage import new_scratch_dir, write_table
 
 MISSING_PLAYER = "None"
 
+# Rows that one task sorts at most, on average. Chat rows shrink so much when they are shuffled
+# that their size there says little about the memory they take.
+TASK_ROWS = 250_000
+
 
 def _is_header(line: Column) -> Column:
     return line.rlike(EXPORT_HEADER)
@@ -54,29 +58,34 @@ def write_marked(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_scratch_dir(rows.sparkSession, "marked-lines"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks to deal out written `rows` to, so that each sorts about `TASK_ROWS`."""
+    return rows.count() // TASK_ROWS + 1
+
+
 def fill_headers(marked: DataFrame, rules: Rules) -> DataFrame:
     """Replace `_hdr` of written rows, which hold every header row of their files, by `header`:
     the struct of the last header at or above each row within its source, NULL before the
     first header.
 
-    The in-chunk window sorts at most `rules.sender_chunk`
-    lines per group. The per-chunk summary is aggregated map-side (one row per chunk and
-    task), and only that small table moves again, to carry each chunk's last header into
-    the later chunks of its file."""
+    The in-chunk window sorts at most `rules.sender_chunk` lines per group, and the number of
+    tasks grows with the rows, so the memory of one task does not. The last header line of each
+    chunk is found map-side (one row per chunk and task); only that small table moves again, to
+    look up the header that a chunk takes over from the earlier ones of its file."""
     keyed = _file_key(marked, rules)
     in_chunk = Window.partitionBy("_fid", "source", "_chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    filled = keyed.withColumn("_near", F.last("_hdr", ignorenulls=True).over(in_chunk))
-    last_in_chunk = keyed.groupBy("_fid", "source", "_chunk").agg(
-        F.max(F.when(F.col("_hdr").isNotNull(), F.struct("line_no", "_hdr"))).alias("_last")
-    )
+    dealt = keyed.repartition(tasks_for(marked), "_fid", "source", "_chunk")
+    filled = dealt.withColumn("_near", F.last("_hdr", ignorenulls=True).over(in_chunk))
+    headers = F.max(F.when(F.col("_hdr").isNotNull(), F.col("line_no")))
+    chunks = write_marked(keyed.groupBy("_fid", "source", "_chunk").agg(headers.alias("_last")))
     earlier = Window.partitionBy("_fid", "source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_chunk.select(
-        "_fid", "source", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
-    )
+    above = chunks.withColumn("_above", F.max("_last").over(earlier)).where("_above is not null")
+    header = marked.where("_hdr is not null").select("source", F.col("line_no").alias("_above"), "_hdr")
+    carry = above.join(header, ["source", "_above"]).groupBy("_fid", "source", "_chunk").agg(F.max("_hdr").alias("_carry"))
     joined = filled.join(carry, ["_fid", "source", "_chunk"], "left")
-    return joined.withColumn("header", F.coalesce(F.col("_near"), F.col("_carry._hdr"))).drop(
+    return joined.withColumn("header", F.coalesce("_near", "_carry")).drop(
         "_fid", "_chunk", "_near", "_carry", "_hdr"
     )
 

@@ -4,7 +4,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from puzzle_league.operators import extract
+from puzzle_league.rules import Rules
 from puzzle_league.schemas import CHAT_LINES, MESSAGES
 
 from .conftest import rows_of
@@ -122,3 +125,11 @@ def test_result_pattern_spans_lines_in_messages(spark):
 
     msgs = _messages(spark, [(1, 1, dt.datetime(2026, 1, 5), "[9:00, 5/1/2026] Al: ", "Wordle\n1,690\n4/6")])
     assert rows_of(extract.extract_message_results(msgs).select("puzzle", "score_raw")) == [(1690, "4")]
+
+
+def test_senders_are_filled_by_more_tasks_when_there_are_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(extract, "TASK_ROWS", 20)
+    lines = ["1/2/26, 9:00 AM - Ann: hi", *[""] * 98, "1/2/26, 9:01 AM - Bo: hi"]
+    filled = extract.attribute_senders(_lines(spark, lines), Rules(sender_chunk=4))
+    assert filled.groupBy("sender").count().orderBy("sender").collect() == [("Ann", 99), ("Bo", 1)]
+    assert filled.select(F.spark_partition_id()).distinct().count() > 2
