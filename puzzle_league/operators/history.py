@@ -3,11 +3,16 @@ that the line-by-line extraction loses, and which live and export names are the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puzzle_league.functions.text import UNKNOWN_PLAYER, clock_time, header_date, live_sender, result_pattern, score_value, ustrip
-from puzzle_league.operators.extract import fill_headers, write_marked
+from puzzle_league.operators.extract import fill_headers, tasks_for, write_marked
 from puzzle_league.rules import DEFAULT_RULES, Rules
 
 # A message header of any export: a byte-order mark at most, day and month in either order, a year
@@ -18,35 +23,75 @@ MESSAGE_HEADER = r"(?U)^\x{FEFF}?[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{4}|[0-9]{2}), [0
 LIVE_TIME = r"^\[([0-9]{1,2}):([0-9]{2}), ([0-9]{2}/[0-9]{2}/[0-9]{4})\]"
 
 
-def _posted_at(head: Column, date_order: Column) -> Column:
-    """The minute that the text of a message header states, NULL without a header."""
-    date, time = F.split_part(head, F.lit(", "), F.lit(1)), F.split_part(head, F.lit(", "), F.lit(2))
-    half = F.when(time.contains("AM"), "AM").when(time.contains("PM"), "PM").otherwise("")
-    hour, minute = F.substring_index(time, ":", 1), F.substr(time, F.instr(time, ":") + 1, F.lit(2))
-    return F.when(head != "", clock_time(header_date(F.btrim(date, F.lit("\ufeff")), date_order), hour, minute, half))
+def _posted_at(head: Column, numbers: Column, date_order: Column) -> Column:
+    """The minute that the text of a message header states, out of the `numbers` in it. NULL
+    without a header, and for a date or time that does not exist."""
+    number = lambda i: numbers[i].try_cast("int")
+    month = F.when(date_order == "MDY", number(0)).when(date_order == "DMY", number(1))
+    day = F.when(date_order == "MDY", number(1)).when(date_order == "DMY", number(0))
+    year = number(2) + F.when(F.length(numbers[2]) == 2, 2000).otherwise(0)
+    noon = F.when(head.contains("PM"), 12).otherwise(0)
+    hour = F.when(~head.rlike("[AP]M"), number(3)).when(number(3).between(1, 12), number(3) % 12 + noon)
+    return F.try_make_timestamp_ntz(year, month, day, hour, number(4), F.lit(0))
+
+
+PIECES = """league_id long, source string, line_no long, posted_at timestamp_ntz, sender string,
+    lines array<struct<line_no: long, line: string>>, whole boolean"""
+
+
+def _joining_lines() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that joins lines lying one after the other into pieces of messages. A piece is
+    `whole` if it starts with its header and the line below it is the next header: no other line
+    belongs to it. Being made here, it reaches executors that lack this package."""
+
+    def pieces(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            above, below = batch.slice(0, batch.num_rows - 1), batch.slice(1)
+            next_line = pc.equal(pc.add(above["line_no"], 1), below["line_no"])
+            same_file = pc.and_(pc.equal(above["source"], below["source"]), pc.equal(above["league_id"], below["league_id"]))
+            follows = np.append(False, pc.fill_null(pc.and_(next_line, same_file), False).to_numpy(zero_copy_only=False))
+            header = batch["posted_at"].is_valid().to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(header | ~follows)
+            ended = np.append((header & follows)[starts[1:]], False)
+            lines = pa.StructArray.from_arrays([batch["line_no"], batch["line"]], ["line_no", "line"])
+            first = batch.select(["league_id", "source", "line_no", "posted_at", "sender"]).take(pa.array(starts))
+            yield pa.RecordBatch.from_arrays(
+                [*first.columns, pa.ListArray.from_arrays(pa.array(np.append(starts, batch.num_rows), pa.int32()), lines), pa.array(header[starts] & ended)],
+                [*first.schema.names, "lines", "whole"],
+            )
+
+    return pieces
 
 
 def exported_messages(chat_lines: DataFrame, export_files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every message of every export: league_id, source, line_no (of its header), posted_at,
     sender and `lines`, the text of the header line and the lines below it as (line_no, line).
-    Lines above a file's first header and files that `export_files` lacks are left out."""
+    Lines above a file's first header and files that `export_files` lacks are left out.
+
+    Most lines of a message are read together and joined where they are read. Only messages
+    that are cut there, in whatever order the lines are stored, are put together by a shuffle."""
     files = export_files.select("source", "date_order").distinct()
     headed = chat_lines.join(files, "source").withColumn("_head", F.regexp_extract("line", MESSAGE_HEADER, 0))
-    dated = headed.withColumn("posted_at", _posted_at(F.col("_head"), F.col("date_order")))
+    read = headed.withColumn("_numbers", F.when(F.col("_head") != "", F.split(F.btrim("_head", F.lit("\ufeff")), "[^0-9]+")))
+    dated = read.withColumn("posted_at", _posted_at(F.col("_head"), F.col("_numbers"), F.col("date_order")))
     rest = F.substr("line", F.length("_head") + 1)
     colon = F.instr(rest, ":")
     sender = F.when(colon > 0, ustrip(F.substring_index(rest, ":", 1)))
     space = F.when(F.substr(rest, colon + 1, F.lit(1)) == " ", 1).otherwise(0)
     text = F.when(colon > 0, F.substr(rest, colon + 1 + space)).otherwise(rest)
     header = F.col("posted_at").isNotNull()
-    marked = write_marked(dated.select(
+    pieces = write_marked(dated.select(
         "league_id", "source", "line_no", F.when(header, text).otherwise(F.col("line")).alias("line"),
-        F.when(header, F.struct("line_no", "posted_at", sender.alias("sender"))).alias("_hdr"),
-    ))
-    lines = fill_headers(marked, rules).where("header is not null")
-    return lines.groupBy("league_id", "source", "header").agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("lines")).select(
-        "league_id", "source", "header.line_no", "header.posted_at", "header.sender", "lines"
-    )
+        "posted_at", F.when(header, sender).alias("sender"),
+    ).mapInArrow(_joining_lines(), PIECES))
+    start = F.when(F.col("posted_at").isNotNull(), F.struct("line_no", "posted_at", "sender"))
+    cut = fill_headers(pieces.where("not whole").select("league_id", "source", "line_no", "lines", start.alias("_hdr")), rules)
+    joined = cut.where("header is not null").groupBy("league_id", "source", "header").agg(
+        F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines")
+    ).select("league_id", "source", "header.line_no", "header.posted_at", "header.sender", "lines")
+    return pieces.where("whole").drop("whole").unionByName(joined)
 
 
 def message_text() -> Column:
@@ -54,12 +99,17 @@ def message_text() -> Column:
     return F.array_join(F.col("lines.line"), "\n")
 
 
+def _digest(text: Column) -> Column:
+    """A key of 16 bytes that stands for `text` where only equality counts."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def merge_chat_exports(messages: DataFrame) -> DataFrame:
     """The `exported_messages` of each league once. Exports overlap, and a message may be sent twice
     in a minute: of the messages equal in league, posted_at, sender and text, those in the file
     that holds most of them stay, in the smallest source on ties."""
-    same = ["league_id", "posted_at", "sender", "_digest"]
-    dealt = messages.withColumn("_digest", F.sha2(message_text(), 256)).repartition(*same)
+    same = ["_digest", "league_id", "posted_at", "sender"]
+    dealt = messages.withColumn("_digest", _digest(message_text())).repartition(tasks_for(messages), *same)
     held = dealt.withColumn("_held", F.count(F.lit(1)).over(Window.partitionBy(*same, "source")))
     best = F.min(F.struct(-F.col("_held"), "source")).over(Window.partitionBy(*same))
     return held.withColumn("_best", best["source"]).where("source = _best").select(*messages.columns)

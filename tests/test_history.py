@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from puzzle_league.operators import extract, fairness, history, squares
 from puzzle_league.plans import batch
 from puzzle_league.schemas import CHAT_LINES, EXPORT_FILES, LIVE_SCORES, MESSAGES, SCORES
@@ -41,6 +43,23 @@ def test_overlapping_exports_keep_each_message_once(spark):
     ]
 
 
+def test_messages_are_whole_in_whatever_order_their_lines_are_stored(spark):
+    lines = [line for i in range(60) for line in (f"1/2/26, 9:{i:02} AM - Ann: {i}", "", f"below {i}")]
+    chat, files = _exports(spark, {"a.txt": ("MDY", lines)})
+    expected = [(3 * i + 1, f"{i}\n\nbelow {i}") for i in range(60)]
+    for stored in (chat.coalesce(1), chat.repartition(5, "line")):
+        messages = history.exported_messages(stored, files)
+        assert rows_of(messages.select("line_no", history.message_text()), ["line_no"]) == expected
+
+
+def test_messages_read_in_one_piece_are_not_shuffled_to_join_their_lines():
+    batch, = pa.Table.from_pylist([
+        {"league_id": 1, "source": "a", "line_no": i, "line": "x", "posted_at": at(1, 1) if i % 3 == 1 else None, "sender": None} for i in range(1, 8)
+    ]).to_batches()
+    pieces = pa.Table.from_batches(history._joining_lines()([batch])).select(["line_no", "whole"]).to_pylist()
+    assert pieces == [{"line_no": 1, "whole": True}, {"line_no": 4, "whole": True}, {"line_no": 7, "whole": False}]
+
+
 def test_results_the_extraction_loses(spark, tmp_path):
     # Puzzle 1658 was played on 2026-01-02.
     files = {"a.txt": ("DMY", [
