@@ -142,12 +142,14 @@ def match_player_names(messages: DataFrame, history: DataFrame, rules: Rules = D
     part = lambda n: F.regexp_extract("header", LIVE_TIME, n)
     minute = F.when(F.col("header").rlike(LIVE_TIME), clock_time(header_date(part(3), F.lit("DMY")), part(1), part(2), F.lit("")))
     live = messages.where(F.col("text").rlike(pattern)).select(
-        "league_id", minute.alias("posted_at"), ustrip(F.col("text")).alias("text"), live_sender(F.col("header")).alias("live_name")
+        "league_id", minute.alias("posted_at"), _digest(ustrip(F.col("text"))).alias("_text"), live_sender(F.col("header")).alias("live_name")
     ).where((F.col("live_name") != UNKNOWN_PLAYER) & F.col("posted_at").isNotNull())
     exported = history.where("sender is not null").select(
         "league_id", "posted_at", ustrip(message_text()).alias("text"), F.col("sender").alias("export_name")
-    ).where(F.col("text").rlike(pattern))
-    shared = live.distinct().join(exported.distinct(), ["league_id", "posted_at", "text"])
+    ).where(F.col("text").rlike(pattern)).withColumn("_text", _digest(F.col("text"))).drop("text")
+    message = ["league_id", "posted_at", "_text"]
+    dealt = lambda side: side.repartition(tasks_for(history), *message).distinct()
+    shared = dealt(live).join(dealt(exported), message)
     pairs = shared.groupBy("league_id", "live_name", "export_name").agg(F.count(F.lit(1)).alias("shared"))
     most = F.max("shared").over(Window.partitionBy("league_id", "live_name"))
     return pairs.withColumn("_most", most).where("shared = _most").drop("_most")
