@@ -347,9 +347,9 @@ def live_standings(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_
 
 
 def _history(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
-    """Each league's messages once, with their lines; several steps read them."""
-    messages = history.exported_messages(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "export_files"), rules)
-    return materialize(history.merge_chat_exports(messages))
+    """Each league's messages about the game once, with their results."""
+    messages = history.result_messages(_t(spark, tables_dir, "chat_lines"), _t(spark, tables_dir, "export_files"), rules)
+    return history.merge_chat_exports(messages)
 
 
 def merge_chat_exports(
@@ -371,7 +371,7 @@ def recover_results(
 
 def match_player_names(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live and export names of the same person, by the results that both sources hold."""
-    return history.match_player_names(_t(spark, tables_dir, "messages"), _history(spark, tables_dir, rules), rules)
+    return history.match_player_names(_t(spark, tables_dir, "messages"), extract.write_marked(_history(spark, tables_dir, rules)), rules)
 
 
 def difficulty_adjusted_scores(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -384,7 +384,7 @@ def combined_standings(
 ) -> DataFrame:
     """Weekly standings from stored scores, chat exports and the live bot together."""
     out = out_dir or new_run_dir(spark, "combined")
-    chat = _history(spark, tables_dir, rules)
+    chat = extract.write_marked(_history(spark, tables_dir, rules))
     posted = batch.recover_results(_t(spark, tables_dir, "chat_lines"), chat, out, rules)
     names = history.match_player_names(_t(spark, tables_dir, "messages"), chat, rules)
     live_table = materialize(upsert_scores(spark, tables_dir, rules))

@@ -60,6 +60,19 @@ def test_messages_read_in_one_piece_are_not_shuffled_to_join_their_lines():
     assert pieces == [{"line_no": 1, "whole": True}, {"line_no": 4, "whole": True}, {"line_no": 7, "whole": False}]
 
 
+def test_results_are_read_from_the_same_messages_without_their_other_lines(spark):
+    files = {
+        "a.txt": ("DMY", ["2/1/26, 21:00 - Ann: Wordle 1.658 3/6", "", "squares", "2/1/26, 21:01 - Bo: hello", "you", "3/1/26, 9:00 - Bo: ", "Wordle", "1,659 4/6"]),
+        "b.txt": ("DMY", ["2/1/26, 21:00 - Ann: Wordle 1.658 3/6", "", "squares", *["3/1/26, 9:00 - Bo: Wordle 1,659 5/6 "] * 2, "3/1/26, 9:01 - Bo: ok"])}
+    for parts in (1, 4):
+        chat, orders = _exports(spark, files)
+        stored = chat.coalesce(1) if parts == 1 else chat.repartition(parts, "line")
+        kept = history.merge_chat_exports(history.result_messages(stored, orders))
+        assert rows_of(kept.select("source", "line_no", "sender", "lines.line"), ["source", "line_no"]) == [
+            ("a.txt", 1, "Ann", ["Wordle 1.658 3/6"]), ("a.txt", 6, "Bo", []),
+            ("b.txt", 4, "Bo", ["Wordle 1,659 5/6 "]), ("b.txt", 5, "Bo", ["Wordle 1,659 5/6 "])]
+
+
 def test_results_the_extraction_loses(spark, tmp_path):
     # Puzzle 1658 was played on 2026-01-02.
     files = {"a.txt": ("DMY", [
