@@ -55,7 +55,7 @@ def _file_key(lines: DataFrame, rules: Rules) -> DataFrame:
 def write_marked(rows: DataFrame) -> DataFrame:
     """`rows` written to the shared folder: the steps after it read them more than once, and
     the chat text is scanned only once."""
-    return write_table(rows, new_scratch_dir(rows.sparkSession, "marked-lines"))
+    return write_table(rows, new_scratch_dir(rows.sparkSession, "marked-lines"), compression="zstd")
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -71,23 +71,22 @@ def fill_headers(marked: DataFrame, rules: Rules) -> DataFrame:
     The in-chunk window sorts at most `rules.sender_chunk` lines per group, and the number of
     tasks grows with the rows, so the memory of one task does not. The last header line of each
     chunk is found map-side (one row per chunk and task); only that small table moves again, to
-    look up the header that a chunk takes over from the earlier ones of its file."""
+    look up the header that a chunk takes over from the earlier ones of its file. That header goes
+    into the chunk as a row above its first line, so that every row is shuffled once."""
     keyed = _file_key(marked, rules)
-    in_chunk = Window.partitionBy("_fid", "source", "_chunk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    dealt = keyed.repartition(tasks_for(marked), "_fid", "source", "_chunk")
-    filled = dealt.withColumn("_near", F.last("_hdr", ignorenulls=True).over(in_chunk))
     headers = F.max(F.when(F.col("_hdr").isNotNull(), F.col("line_no")))
     chunks = write_marked(keyed.groupBy("_fid", "source", "_chunk").agg(headers.alias("_last")))
     earlier = Window.partitionBy("_fid", "source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     above = chunks.withColumn("_above", F.max("_last").over(earlier)).where("_above is not null")
     header = marked.where("_hdr is not null").select("source", F.col("line_no").alias("_above"), "_hdr")
-    carry = above.join(header, ["source", "_above"]).groupBy("_fid", "source", "_chunk").agg(F.max("_hdr").alias("_carry"))
-    joined = filled.join(carry, ["_fid", "source", "_chunk"], "left")
-    return joined.withColumn("header", F.coalesce("_near", "_carry")).drop(
-        "_fid", "_chunk", "_near", "_carry", "_hdr"
+    carry = above.join(header, ["source", "_above"]).groupBy("_fid", "source", "_chunk").agg(F.max("_hdr").alias("_hdr"))
+    rows = keyed.withColumn("_own", F.lit(True)).unionByName(carry, allowMissingColumns=True)
+    in_chunk = Window.partitionBy("_fid", "source", "_chunk").orderBy(F.col("line_no").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    dealt = rows.repartition(tasks_for(marked), "_fid", "source", "_chunk")
+    filled = dealt.withColumn("header", F.last("_hdr", ignorenulls=True).over(in_chunk))
+    return filled.where("_own").drop("_fid", "_chunk", "_own", "_hdr")
 
 
 def attribute_senders(chat_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

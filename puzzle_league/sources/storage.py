@@ -68,9 +68,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = (), compression: str | None = None) -> DataFrame:
     """Write `df` as parquet at `path` and return the table read back from it."""
-    df.write.mode(mode).parquet(path, partitionBy=list(partition_by) or None)
+    df.write.mode(mode).parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -133,3 +133,11 @@ def test_senders_are_filled_by_more_tasks_when_there_are_more_lines(spark, monke
     filled = extract.attribute_senders(_lines(spark, lines), Rules(sender_chunk=4))
     assert filled.groupBy("sender").count().orderBy("sender").collect() == [("Ann", 99), ("Bo", 1)]
     assert filled.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_lines_are_not_joined_to_the_headers_of_earlier_chunks(spark):
+    """A header goes into the next chunk as a row, so the lines are shuffled once."""
+    lines = _lines(spark, ["1/2/26, 9:00 AM - Ann: hi", "a", "b", "c", "d"])
+    filled = extract.attribute_senders(lines, Rules(sender_chunk=2))
+    assert rows_of(filled.select("line_no", "sender"), ["line_no"]) == [(i, "Ann") for i in range(1, 6)]
+    assert "LeftOuter" not in filled._jdf.queryExecution().optimizedPlan().toString()
