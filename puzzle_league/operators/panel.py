@@ -122,10 +122,9 @@ def penalized_panel(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     without a score get the penalty, or NULL on the league's largest puzzle, which stays open."""
     bounds = league_bounds(scores)
     fill = F.when(F.col("puzzle") < F.col("_hi"), F.lit(rules.penalty).cast("bigint"))
-    known = scores.join(bounds, "league_id").select(
-        "league_id", "player", "puzzle", F.coalesce("score", fill).alias("score")
-    )
-    return known.unionByName(
+    known = scores.where("score is not null and league_id is not null").select("league_id", "player", "puzzle", "score")
+    unscored = scores.where("score is null").join(bounds, "league_id").select("league_id", "player", "puzzle", fill.alias("score"))
+    return known.unionByName(unscored).unionByName(
         _unposted_cells(scores, bounds, LEAGUE).select("league_id", "player", "puzzle", fill.alias("score"))
     )
 

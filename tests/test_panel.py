@@ -93,3 +93,10 @@ def test_normalize(spark):
         LIVE_SCORES,
     )
     assert [r[3] for r in rows_of(panel.normalize_scores(live), ["puzzle"])] == [3, 7, 7, None, None]
+
+
+def test_only_rows_without_a_score_look_up_their_leagues_latest_puzzle(spark):
+    scores = spark.createDataFrame([(1, "Ann", 5, None), (1, "Ann", 6, 3), (1, "Bo", 6, None)], "league_id long, player string, puzzle long, score long")
+    completed = panel.penalized_panel(scores)
+    assert rows_of(completed, ["player", "puzzle"]) == [(1, "Ann", 5, 7), (1, "Ann", 6, 3), (1, "Bo", 5, 7), (1, "Bo", 6, None)]
+    assert "isnull(score" in completed._jdf.queryExecution().optimizedPlan().toString()
