@@ -227,10 +227,21 @@ def _parsed_messages(filtered: DataFrame, rules: Rules) -> DataFrame:
     return _with_groups(matched, rules)
 
 
-def parse_message_results(filtered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Results of already filtered (trimmed) messages: leftmost match in the text, which may
-    span lines, and the sender from the header or 'Unknown'."""
-    return _parsed_messages(filtered, rules).where(F.col("puzzle").isNotNull()).select(
+def message_matches(filtered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every filtered message, in one pass of the result pattern: its own columns, matched (whether
+    it holds a result, readable or not), puzzle (NULL when not an integer) and score_raw.
+    `results_of_messages` and `rejects_of_messages` split it into the two outputs."""
+    first = F.get(F.regexp_extract_all("text", F.lit(result_pattern(rules)), 0), F.lit(0))
+    # Exploded, so that the pattern runs once for all the columns taken from its match.
+    matched = filtered.select("*", F.explode(F.array(first)).alias("_match"))
+    return _with_groups(matched, rules).select(
+        *filtered.columns, F.col("_match").isNotNull().alias("matched"), "puzzle", "score_raw"
+    )
+
+
+def results_of_messages(matches: DataFrame) -> DataFrame:
+    """The readable results of `message_matches`, as `parse_message_results` gives them."""
+    return matches.where(F.col("puzzle").isNotNull()).select(
         "seq",
         "league_id",
         "received_at",
@@ -240,13 +251,24 @@ def parse_message_results(filtered: DataFrame, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def parse_message_rejects(filtered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Filtered messages whose result match holds a puzzle number that is not an integer."""
-    return _parsed_messages(filtered, rules).where(F.col("puzzle").isNull()).select(
+def rejects_of_messages(matches: DataFrame) -> DataFrame:
+    """The unreadable matches of `message_matches`, as `parse_message_rejects` gives them."""
+    return matches.where(F.col("matched") & F.col("puzzle").isNull()).select(
         "seq", "league_id", "received_at", "header", "text"
     )
 
 
+def parse_message_results(filtered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Results of already filtered (trimmed) messages: leftmost match in the text, which may
+    span lines, and the sender from the header or 'Unknown'."""
+    return results_of_messages(_parsed_messages(filtered, rules))
+
+
+def parse_message_rejects(filtered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Filtered messages whose result match holds a puzzle number that is not an integer."""
+    return rejects_of_messages(_parsed_messages(filtered, rules).withColumn("matched", F.lit(True)))
+
+
 def extract_message_results(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Puzzle result and sender of each live delivery that posts one.
     Columns: seq, league_id, received_at, player, puzzle, score_raw."""

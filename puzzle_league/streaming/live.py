@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from puzzle_league.operators.extract import filter_messages, parse_message_rejects, parse_message_results
+from puzzle_league.operators.extract import filter_messages, message_matches, rejects_of_messages, results_of_messages
 from puzzle_league.operators.live import MESSAGE_KEY, average_leaderboard, utc_date
 from puzzle_league.operators.reports import medal_report
 from puzzle_league.rules import DEFAULT_RULES, Rules
@@ -164,12 +164,11 @@ def latest_live_table(spark: SparkSession, job: LiveJob) -> DataFrame:
 def _batch_writer(job: LiveJob, rules: Rules):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = new_first_deliveries(batch).persist()
+        fresh = message_matches(new_first_deliveries(batch), rules).persist()
         try:
-            fresh.write.mode("overwrite").parquet(f"{job.out_dir}/first/batch_id={batch_id}")
-            results = parse_message_results(fresh, rules)
-            results.write.mode("overwrite").parquet(f"{job.out_dir}/results/batch_id={batch_id}")
-            parse_message_rejects(fresh, rules).write.mode("overwrite").parquet(f"{job.out_dir}/rejects/batch_id={batch_id}")
+            fresh.select(*FIRST_COLUMNS).write.mode("overwrite").parquet(f"{job.out_dir}/first/batch_id={batch_id}")
+            results_of_messages(fresh).write.mode("overwrite").parquet(f"{job.out_dir}/results/batch_id={batch_id}")
+            rejects_of_messages(fresh).write.mode("overwrite").parquet(f"{job.out_dir}/rejects/batch_id={batch_id}")
             if job.live_table is None:
                 return
             saved = spark.read.parquet(f"{job.out_dir}/results/batch_id={batch_id}")

@@ -6,7 +6,7 @@ import datetime as dt
 import re
 import tempfile
 
-from puzzle_league.operators import live, reports
+from puzzle_league.operators import extract, live, reports
 from puzzle_league.schemas import LEAGUES, LIVE_SCORES, MESSAGES
 from puzzle_league.streaming.live import (
     LiveJob,
@@ -100,3 +100,14 @@ def test_table_does_not_depend_on_snapshots(spark):
             start_live_job(spark, job, trigger={"availableNow": True}).awaitTermination()
         got = rows_of(latest_live_table(spark, job).select("player", "puzzle", "score"), ["puzzle"])
         assert got == [("Ann", 1690, "5"), ("Ann", 1691, "3")]
+
+
+def test_one_pass_over_messages_gives_results_and_rejects(spark):
+    """The deliveries are made up, with chatter and an unreadable puzzle number among them."""
+    filtered = extract.filter_messages(spark.createDataFrame(_deliveries(), MESSAGES))
+    matches = extract.message_matches(filtered)
+    assert bag(rows_of(matches.select(*filtered.columns))) == bag(rows_of(filtered))
+    results, rejects = extract.results_of_messages(matches), extract.rejects_of_messages(matches)
+    assert bag(rows_of(results)) == bag(rows_of(extract.parse_message_results(filtered)))
+    assert bag(rows_of(rejects)) == bag(rows_of(extract.parse_message_rejects(filtered)))
+    assert [r.seq for r in rejects.collect()] == [4]
